@@ -7,6 +7,7 @@ shuffle partition counts from runtime statistics.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,13 +45,16 @@ def work_root(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir``), which on a cluster names shared storage
     that survives the loss of any executor.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own temp space serves.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="mavuno-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir (shared storage) "
-            "or call SparkContext.setCheckpointDir before running jobs that write"
+            "no checkpoint directory: set spark.checkpoint.dir to shared storage "
+            "before running jobs that write snapshots, checkpoints or streams"
         )
     return d.rstrip("/")
 
