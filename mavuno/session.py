@@ -24,7 +24,12 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", app: str = "mavuno", extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings; on a cluster, pass the master and sizing in ``extra``."""
-    b = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    b = (
+        SparkSession.builder.master(master)
+        .appName(app)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
