@@ -22,6 +22,11 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_
     return F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once (bound through a one-element ``transform``)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def nearest_neighbour_tour(stops: Column, depot_lat: float, depot_lon: float, radius_km: float = 6371.0) -> Column:
     """Visiting order of ``stops`` (array of struct<id, lat, lon>) from the depot.
 
@@ -47,16 +52,25 @@ def nearest_neighbour_tour(stops: Column, depot_lat: float, depot_lon: float, ra
                 s["lon"].alias("lon"),
             ),
         )
-        best = F.array_min(cands)
-        return F.struct(
-            best["lat"].alias("lat"),
-            best["lon"].alias("lon"),
-            F.filter(acc["left"], lambda s: s["id"] != best["id"]).alias("left"),
-            F.concat(acc["legs"], F.array(F.struct(best["id"].alias("id"), best["d"].alias("leg_km")))).alias("legs"),
+        return _let(
+            F.array_min(cands),
+            lambda best: F.struct(
+                best["lat"].alias("lat"),
+                best["lon"].alias("lon"),
+                F.filter(acc["left"], lambda s: s["id"] != best["id"]).alias("left"),
+                F.concat(acc["legs"], F.array(F.struct(best["id"].alias("id"), best["d"].alias("leg_km")))).alias(
+                    "legs"
+                ),
+            ),
         )
 
     done = F.aggregate(F.array_repeat(F.lit(0), F.size(stops)), init, step)
-    back = F.when(
-        F.size(stops) > 0, haversine_km(done["lat"], done["lon"], F.lit(depot_lat), F.lit(depot_lon), radius_km)
-    ).otherwise(F.lit(0.0))
-    return F.struct(done["legs"].alias("legs"), back.alias("back_km"))
+    return _let(
+        done,
+        lambda d: F.struct(
+            d["legs"].alias("legs"),
+            F.when(F.size(d["legs"]) > 0, haversine_km(d["lat"], d["lon"], F.lit(depot_lat), F.lit(depot_lon), radius_km))
+            .otherwise(F.lit(0.0))
+            .alias("back_km"),
+        ),
+    )

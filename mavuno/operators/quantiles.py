@@ -29,19 +29,24 @@ def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 100
         F.percentile_approx("__v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("__b"),
     ).select(*keys, "n", F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi"))
 
-    tagged = src.join(stats, keys, "inner")
-    below = tagged.groupBy(*keys).agg(F.count_if(F.col("__v") < F.col("__lo")).alias("__below"))
-    inside = (
-        tagged.filter((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
-        .groupBy(*keys, "__v")
+    # One pass over the rows: values below the bracket collapse to a single count
+    # per group (value null), values inside keep their own count, values above drop.
+    v, lo, hi = F.col("__v"), F.col("__lo"), F.col("__hi")
+    counted = (
+        src.join(stats, keys, "inner")
+        .filter(v <= hi)
+        .select(*keys, F.when(v >= lo, v).alias("__iv"))
+        .groupBy(*keys, "__iv")
         .agg(F.count(F.lit(1)).alias("__c"))
     )
+    below = counted.filter(F.col("__iv").isNull()).select(*keys, F.col("__c").alias("__below"))
+    inside = counted.filter(F.col("__iv").isNotNull()).select(*keys, F.col("__iv").alias("__v"), "__c")
     w = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
         inside.withColumn("__cum", F.sum("__c").over(w))
-        .join(below, keys, "inner")
         .join(stats.select(*keys, "n"), keys, "inner")
-        .withColumn("__end", F.col("__below") + F.col("__cum"))
+        .join(below, keys, "left")
+        .withColumn("__end", F.coalesce(F.col("__below"), F.lit(0)) + F.col("__cum"))
         .withColumn("__start", F.col("__end") - F.col("__c") + 1)
     )
     k1 = (F.col("n") + 1) / 2  # lower middle rank, 1-based
