@@ -6,13 +6,14 @@ each public ``(spark, data_dir)`` function reads one data folder.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mavuno.config import DEFAULT, Config
 from mavuno.functions.numeric import dec, div_round, line_revenue, pct, round_half_up
 from mavuno.operators.filters import live, market_of, month_start, name_allowed, passes_cancellation_test
 from mavuno.operators.quantiles import exact_median
+from mavuno.operators.ranking import rank_desc_within
 from mavuno.plans.base import current_lines, market_lines, orders_with_company, qualified_orders, qualified_orders_wide
 from mavuno.sources.tables import Tables
 from mavuno.sources.snapshots import write_snapshot
@@ -236,11 +237,10 @@ def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rank_within_market(df: DataFrame, measure: str, out: str) -> DataFrame:
     """1 + number of rows of the same market with a strictly greater ``measure``.
 
-    The window spans one market; its input is one row per company, which the
-    aggregation upstream has already reduced.
+    A market is a third or more of all customers, so the rank is not a window
+    over the market (one task per market) but a distributed running count.
     """
-    w = Window.partitionBy("market").orderBy(F.col(measure).desc_nulls_last())
-    return df.withColumn(out, F.rank().over(w).cast("int"))
+    return rank_desc_within(df, ["market"], measure, out)
 
 
 def customer_concentration_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
