@@ -39,7 +39,7 @@ def approx_order_value_quantiles_from(t: Tables, cfg: Config = DEFAULT) -> DataF
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order value per market."""
-    return approx_order_value_quantiles_from(Tables(spark, data_dir)).orderBy("market")
+    return approx_order_value_quantiles_from(Tables.of(spark, data_dir)).orderBy("market")
 
 
 def approx_distinct_customers_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -67,7 +67,7 @@ def approx_distinct_customers_from(t: Tables, cfg: Config = DEFAULT) -> DataFram
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct ordering customers per market and month."""
-    return approx_distinct_customers_from(Tables(spark, data_dir)).orderBy("market", "month")
+    return approx_distinct_customers_from(Tables.of(spark, data_dir)).orderBy("market", "month")
 
 
 def approx_top_loss_skus_from(t: Tables, cfg: Config = DEFAULT, k: int = 20) -> DataFrame:
@@ -87,4 +87,4 @@ def approx_top_loss_skus_from(t: Tables, cfg: Config = DEFAULT, k: int = 20) ->
 
 def approx_top_loss_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 SKUs with the largest live stock loss, ranked."""
-    return approx_top_loss_skus_from(Tables(spark, data_dir)).orderBy("rank")
+    return approx_top_loss_skus_from(Tables.of(spark, data_dir)).orderBy("rank")

@@ -115,4 +115,4 @@ def market_lines(t: Tables, cfg: Config = DEFAULT, lines: DataFrame | None = Non
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables(spark, data_dir)
+    return Tables.of(spark, data_dir)

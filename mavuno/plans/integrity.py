@@ -65,7 +65,7 @@ def referential_gaps_from(t: Tables) -> DataFrame:
 
 def referential_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per foreign-key relation whose reference is null or points to no parent."""
-    return referential_gaps_from(Tables(spark, data_dir)).orderBy("relation")
+    return referential_gaps_from(Tables.of(spark, data_dir)).orderBy("relation")
 
 
 def _flag_present(df: DataFrame, col: str, parent: DataFrame, key: str, flag: str) -> DataFrame:
@@ -91,7 +91,7 @@ def expense_issues(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def expense_quality_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate expenses: write clean rows and quarantined rows (with their issue); return id and issue."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     out = out_dir or new_run_dir(spark, "expense_quality_check")
     judged = write_snapshot(expense_issues(t), f"{out}/judged")
     judged.filter(F.col("issue").isNull()).drop("issue").write.mode("errorifexists").parquet(f"{out}/clean")
@@ -116,7 +116,7 @@ def line_reasons(t: Tables, lines: DataFrame | None = None) -> DataFrame:
 
 def curate_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass valid current lines to a curated table and quarantine the rest with a reason."""
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     out = out_dir or new_run_dir(spark, "curate_order_lines")
     judged = write_snapshot(line_reasons(t), f"{out}/judged")
     judged.filter(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(f"{out}/curated")
@@ -137,7 +137,7 @@ def pseudonyms_from(t: Tables) -> DataFrame:
 
 def pseudonymise(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable anonymous label for every customer, driver and vehicle id."""
-    return pseudonyms_from(Tables(spark, data_dir))
+    return pseudonyms_from(Tables.of(spark, data_dir))
 
 
 def apply_pseudonyms(df: DataFrame, id_col: str, name_col: str, labels: DataFrame, entity: str) -> DataFrame:

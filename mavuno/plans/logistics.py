@@ -68,7 +68,7 @@ def route_cost_benchmark_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def route_cost_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel cost per km and per order on long last-mile truck runs."""
-    return route_cost_benchmark_from(Tables(spark, data_dir)).orderBy(F.col("orders_on_route").desc(), "date")
+    return route_cost_benchmark_from(Tables.of(spark, data_dir)).orderBy(F.col("orders_on_route").desc(), "date")
 
 
 def tagged_expenses_from(t: Tables, cfg: Config = DEFAULT, expenses: DataFrame | None = None) -> DataFrame:
@@ -85,7 +85,7 @@ def tagged_expenses_from(t: Tables, cfg: Config = DEFAULT, expenses: DataFrame |
 
 def tagged_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelled trip-cost records with their vehicle and driver."""
-    return tagged_expenses_from(Tables(spark, data_dir)).orderBy("date", "reference")
+    return tagged_expenses_from(Tables.of(spark, data_dir)).orderBy("date", "reference")
 
 
 def live_spend(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -117,7 +117,7 @@ def logistics_run_rate_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def logistics_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly logistics spend, total and fuel, against the month's gross profit."""
-    return logistics_run_rate_from(Tables(spark, data_dir)).orderBy("month")
+    return logistics_run_rate_from(Tables.of(spark, data_dir)).orderBy("month")
 
 
 def shipping_fee_recovery_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -136,7 +136,7 @@ def shipping_fee_recovery_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def shipping_fee_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the monthly logistics spend the delivery fees recover."""
-    return shipping_fee_recovery_from(Tables(spark, data_dir)).orderBy("month")
+    return shipping_fee_recovery_from(Tables.of(spark, data_dir)).orderBy("month")
 
 
 def vehicle_cost_per_km_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -165,7 +165,7 @@ def vehicle_cost_per_km_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def vehicle_cost_per_km(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel cost per km per vehicle and month from plausible fuel records."""
-    return vehicle_cost_per_km_from(Tables(spark, data_dir)).orderBy("vehicle_id", "month")
+    return vehicle_cost_per_km_from(Tables.of(spark, data_dir)).orderBy("vehicle_id", "month")
 
 
 EXPENSE_CONTENT = [
@@ -187,7 +187,7 @@ def duplicate_expenses_from(t: Tables) -> DataFrame:
 
 def duplicate_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Double-entered expense records: live rows identical in everything but their id."""
-    return duplicate_expenses_from(Tables(spark, data_dir)).orderBy("first_id")
+    return duplicate_expenses_from(Tables.of(spark, data_dir)).orderBy("first_id")
 
 
 def route_density_from(t: Tables) -> DataFrame:
@@ -214,7 +214,7 @@ def route_density_from(t: Tables) -> DataFrame:
 
 def route_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, orders carried and orders per run for each vehicle and month."""
-    return route_density_from(Tables(spark, data_dir)).orderBy("vehicle_id", "month")
+    return route_density_from(Tables.of(spark, data_dir)).orderBy("vehicle_id", "month")
 
 
 def unlinked_records_from(t: Tables) -> DataFrame:
@@ -238,7 +238,7 @@ def unlinked_records_from(t: Tables) -> DataFrame:
 
 def unlinked_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispatched orders on no route, and vehicles in use but missing from the register."""
-    return unlinked_records_from(Tables(spark, data_dir)).orderBy("kind", "id")
+    return unlinked_records_from(Tables.of(spark, data_dir)).orderBy("kind", "id")
 
 
 def uncosted_dispatches_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -254,7 +254,7 @@ def uncosted_dispatches_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def uncosted_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispatch days with orders leaving but no expense recorded, per market."""
-    return uncosted_dispatches_from(Tables(spark, data_dir)).orderBy("market", "dispatch_date")
+    return uncosted_dispatches_from(Tables.of(spark, data_dir)).orderBy("market", "dispatch_date")
 
 
 def dispatch_lead_time_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -275,7 +275,7 @@ def dispatch_lead_time_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def dispatch_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours from order creation to dispatch per market and month; early dispatches apart."""
-    return dispatch_lead_time_from(Tables(spark, data_dir)).orderBy("market", "month")
+    return dispatch_lead_time_from(Tables.of(spark, data_dir)).orderBy("market", "month")
 
 
 # ---------------------------------------------------------------- remote dispatch days and trips
@@ -309,7 +309,7 @@ def dispatch_batches_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def dispatch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real remote orders grouped by dispatch day."""
-    return dispatch_batches_from(Tables(spark, data_dir)).orderBy(F.col("dispatch_date").desc())
+    return dispatch_batches_from(Tables.of(spark, data_dir)).orderBy(F.col("dispatch_date").desc())
 
 
 def dispatch_policy_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -328,7 +328,7 @@ def dispatch_policy_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def dispatch_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Community, mixed or standalone label per real remote dispatch day, with the minimum-value flag."""
-    return dispatch_policy_from(Tables(spark, data_dir)).orderBy(F.col("dispatch_date").desc())
+    return dispatch_policy_from(Tables.of(spark, data_dir)).orderBy(F.col("dispatch_date").desc())
 
 
 def _rate(cfg: Config, trip_type: Column, component: str) -> Column:
@@ -352,7 +352,7 @@ def trip_costs_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def trip_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelled cost of each remote dispatch trip in the period, from fixed per-trip rates."""
-    return trip_costs_from(Tables(spark, data_dir)).orderBy("dispatch_date")
+    return trip_costs_from(Tables.of(spark, data_dir)).orderBy("dispatch_date")
 
 
 def trip_tours(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -386,7 +386,7 @@ def trip_distances_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road km of each modelled remote trip: nearest-neighbour tour from the depot and back."""
-    return trip_distances_from(Tables(spark, data_dir)).orderBy("dispatch_date")
+    return trip_distances_from(Tables.of(spark, data_dir)).orderBy("dispatch_date")
 
 
 def trip_stop_sequence_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -401,7 +401,7 @@ def trip_stop_sequence_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def trip_stop_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visiting order of customers on each modelled remote trip."""
-    return trip_stop_sequence_from(Tables(spark, data_dir)).orderBy("dispatch_date", "stop_number")
+    return trip_stop_sequence_from(Tables.of(spark, data_dir)).orderBy("dispatch_date", "stop_number")
 
 
 def remote_margin(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -440,7 +440,7 @@ def break_even_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def break_even(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum standalone order value per trip type, with the safety buffer."""
-    return break_even_from(Tables(spark, data_dir)).orderBy("trip_type")
+    return break_even_from(Tables.of(spark, data_dir)).orderBy("trip_type")
 
 
 def trip_contribution_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -471,7 +471,7 @@ def trip_contribution_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def trip_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net contribution of each modelled remote trip."""
-    return trip_contribution_from(Tables(spark, data_dir)).drop("margin_pct").orderBy("dispatch_date")
+    return trip_contribution_from(Tables.of(spark, data_dir)).drop("margin_pct").orderBy("dispatch_date")
 
 
 def contribution_summary_from(t: Tables, cfg: Config = DEFAULT, per_trip: DataFrame | None = None) -> DataFrame:
@@ -501,7 +501,7 @@ def contribution_summary_from(t: Tables, cfg: Config = DEFAULT, per_trip: DataFr
 
 def contribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period totals of modelled remote trips with the best and weakest trip."""
-    return contribution_summary_from(Tables(spark, data_dir))
+    return contribution_summary_from(Tables.of(spark, data_dir))
 
 
 def cost_per_km_check_from(t: Tables, cfg: Config = DEFAULT, expenses: DataFrame | None = None) -> DataFrame:
@@ -533,7 +533,7 @@ def cost_per_km_check_from(t: Tables, cfg: Config = DEFAULT, expenses: DataFrame
 
 def cost_per_km_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost per km of modelled trip records against recorded long truck runs."""
-    return cost_per_km_check_from(Tables(spark, data_dir))
+    return cost_per_km_check_from(Tables.of(spark, data_dir))
 
 
 # ---------------------------------------------------------------- recording modelled trips
@@ -599,7 +599,7 @@ def load_modelled_expenses(
     records already present (same tagged date and type) are not added again.
     Returns the expense table after the append.
     """
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     exp = spark.read.schema(SCHEMAS["fleet_expenses"]).parquet(expenses_path) if expenses_path else t.fleet_expenses
     out = out_dir or new_run_dir(spark, "load_modelled_expenses")
     new = modelled_expense_rows(t, cfg, exp)
@@ -625,7 +625,7 @@ def route_economics_run(
     Rerunning into the same ``out_dir`` keeps what was written and returns the
     same row.
     """
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     out = out_dir or new_run_dir(spark, "route_economics_run")
     write_once(dispatch_batches_from(t, cfg), f"{out}/dispatch_batches")
     per_trip = write_once(trip_contribution_from(t, cfg), f"{out}/trip_contribution_with_margin")

@@ -1,7 +1,8 @@
 """Market comparison reports: the core market against the remote one.
 
 Every report is a lazy DataFrame over the shared bases in ``plans.base``;
-each public ``(spark, data_dir)`` function reads one data folder.
+each public ``(spark, data_dir)`` function reads one data folder (or a
+``Tables`` over one, so that a run can share written intermediate tables).
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def market_margin_from(t: Tables, cfg: Config = DEFAULT, lines: DataFrame | None
 
 def market_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line revenue, cost of goods, gross margin and rejection rate per market."""
-    return market_margin_from(Tables(spark, data_dir)).orderBy("market")
+    return market_margin_from(Tables.of(spark, data_dir)).orderBy("market")
 
 
 def market_order_metrics_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -93,7 +94,7 @@ def market_order_metrics_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def market_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order volume, customers, order value, shipping cost and on-time rate per market."""
-    return market_order_metrics_from(Tables(spark, data_dir)).orderBy("market")
+    return market_order_metrics_from(Tables.of(spark, data_dir)).orderBy("market")
 
 
 def market_scorecard_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -123,7 +124,7 @@ def market_scorecard_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def market_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per market joining order-level metrics with line-level margin and rejection."""
-    return market_scorecard_from(Tables(spark, data_dir)).orderBy("market")
+    return market_scorecard_from(Tables.of(spark, data_dir)).orderBy("market")
 
 
 def market_monthly_margin_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -142,7 +143,7 @@ def market_monthly_margin_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def market_monthly_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross margin, revenue and rejection rate per market and calendar month."""
-    return market_monthly_margin_from(Tables(spark, data_dir)).orderBy("market", "month")
+    return market_monthly_margin_from(Tables.of(spark, data_dir)).orderBy("market", "month")
 
 
 def data_scope_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -162,7 +163,7 @@ def data_scope_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def data_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers and date range per market and origin, with subtotals and a total."""
-    return data_scope_from(Tables(spark, data_dir)).orderBy(
+    return data_scope_from(Tables.of(spark, data_dir)).orderBy(
         F.col("market").asc_nulls_last(), F.col("origin").asc_nulls_last()
     )
 
@@ -203,7 +204,7 @@ def exclusion_audit_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders each standard-filter rule removes, and companies a NOT IN filter loses."""
-    return exclusion_audit_from(Tables(spark, data_dir))
+    return exclusion_audit_from(Tables.of(spark, data_dir))
 
 
 def field_coverage_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -231,7 +232,7 @@ def field_coverage_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of orders with an on-time assessment and of lines with a cost, per market and month."""
-    return field_coverage_from(Tables(spark, data_dir)).orderBy("market", "month")
+    return field_coverage_from(Tables.of(spark, data_dir)).orderBy("market", "month")
 
 
 def _rank_within_market(df: DataFrame, measure: str, out: str) -> DataFrame:
@@ -264,7 +265,7 @@ def customer_concentration_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's share of its market's orders and order value, ranked."""
-    return customer_concentration_from(Tables(spark, data_dir)).orderBy("market", "value_rank", "company_id")
+    return customer_concentration_from(Tables.of(spark, data_dir)).orderBy("market", "value_rank", "company_id")
 
 
 def order_value_growth_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -288,7 +289,7 @@ def order_value_growth_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def order_value_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean order value per market and month, and growth since the market's first month."""
-    return order_value_growth_from(Tables(spark, data_dir)).orderBy("market", "month")
+    return order_value_growth_from(Tables.of(spark, data_dir)).orderBy("market", "month")
 
 
 def cancellation_breakdown_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -301,7 +302,7 @@ def cancellation_breakdown_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders by market, status and reason, marking combinations the standard filter removes."""
-    return cancellation_breakdown_from(Tables(spark, data_dir)).orderBy("market", "status", "cancellation_reason")
+    return cancellation_breakdown_from(Tables.of(spark, data_dir)).orderBy("market", "status", "cancellation_reason")
 
 
 def customer_margin_ranking_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -321,7 +322,7 @@ def customer_margin_ranking_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def customer_margin_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line revenue, cost and margin per customer within its market, ranked by revenue."""
-    return customer_margin_ranking_from(Tables(spark, data_dir)).orderBy("market", "revenue_rank", "company_id")
+    return customer_margin_ranking_from(Tables.of(spark, data_dir)).orderBy("market", "revenue_rank", "company_id")
 
 
 def order_total_reconciliation_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -344,19 +345,19 @@ def order_total_reconciliation_from(t: Tables, cfg: Config = DEFAULT) -> DataFra
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each qualified order's invoice total against the revenue of its live lines."""
-    return order_total_reconciliation_from(Tables(spark, data_dir)).orderBy("order_id")
+    return order_total_reconciliation_from(Tables.of(spark, data_dir)).orderBy("order_id")
 
 
 def qualified_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders passing the standard business filter, labelled with market and origin."""
-    return qualified_orders(Tables(spark, data_dir))
+    return qualified_orders(Tables.of(spark, data_dir))
 
 
 def current_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest version of every order line, written as a new snapshot and read back."""
     from mavuno.session import new_run_dir
 
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, data_dir)
     path = out_dir or new_run_dir(spark, "current_order_lines")
     return write_snapshot(current_lines(t), path)
 

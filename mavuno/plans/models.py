@@ -121,7 +121,7 @@ def on_time_risk_model_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def on_time_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every qualified order lacking an on-time assessment with the learned on-time probability."""
-    return on_time_risk_model_from(Tables(spark, data_dir))
+    return on_time_risk_model_from(Tables.of(spark, data_dir))
 
 
 # ---------------------------------------------------------------- demand forecast
@@ -185,4 +185,4 @@ def sku_demand_forecast_from(t: Tables, cfg: Config = DEFAULT, alpha: float = SM
 
 def sku_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's dispatched quantity per SKU and market, with a one-month holdout forecast."""
-    return sku_demand_forecast_from(Tables(spark, data_dir))
+    return sku_demand_forecast_from(Tables.of(spark, data_dir))

@@ -50,7 +50,7 @@ def catalog_from(t: Tables) -> DataFrame:
 def sku_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flattened catalogue, written as a table and read back."""
     path = out_dir or new_run_dir(spark, "sku_catalog")
-    return write_snapshot(catalog_from(Tables(spark, data_dir)), path)
+    return write_snapshot(catalog_from(Tables.of(spark, data_dir)), path)
 
 
 def _remote_lines(t: Tables, cfg: Config) -> DataFrame:
@@ -68,39 +68,81 @@ def _with_sku(lines: DataFrame, t: Tables, need_category: bool) -> DataFrame:
     return j
 
 
+def _with_sku(lines: DataFrame, t: Tables, need_category: bool) -> DataFrame:
+    """Attach product name (and category) to lines; lines whose SKU, product (or category) is missing drop."""
+    names = _sku_names(t, need_category).drop("shelf_life_days")
+    return lines.join(names, lines.variant_id == names.uv_id, "inner").drop("uv_id")
+
+
 # ---------------------------------------------------------------- SKU performance
 
 
-def sku_performance_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
-    ln = _with_sku(_remote_lines(t, cfg), t, need_category=True)
-    per_order = ln.groupBy("variant_id", "product_name", "category", "order_id", "month").agg(
-        *margin_sums(), F.count("quantity_dispatched").alias("__n")
+def _remote_sku_stats(t: Tables, cfg: Config) -> DataFrame:
+    """One row per SKU id sold in the remote market with every sum the SKU reports need.
+
+    Lines are reduced to one row per SKU and order first, so each SKU needs a
+    single distinct count (its months) and a SKU holding a large share of the
+    lines costs one partial row per task. The catalogue is joined afterwards,
+    onto one row per SKU, instead of onto every line.
+    """
+    ln = _remote_lines(t, cfg)
+    per_order = ln.groupBy("variant_id", "order_id", "month").agg(
+        *margin_sums(),
+        F.count("quantity_dispatched").alias("__qn"),
+        F.min("quantity_dispatched").alias("__qmin"),
+        F.max("quantity_dispatched").alias("__qmax"),
+        F.min("selling_price").alias("__pmin"),
+        F.max("selling_price").alias("__pmax"),
+        F.sum("selling_price").alias("__psum"),
+        F.count("selling_price").alias("__pn"),
     )
-    agg = per_order.groupBy("variant_id", "product_name", "category").agg(
-        F.count(F.lit(1)).alias("times_ordered"),
-        F.count_distinct("month").alias("months_active"),
-        F.sum("__rev").alias("__rev"),
-        F.sum("__cogs").alias("__cogs"),
-        F.sum("__rej").alias("__rej"),
-        F.sum("__qty").alias("__qty"),
-        F.sum("__n").alias("__n"),
+    return per_order.groupBy("variant_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("month").alias("months"),
+        *[F.sum(c).alias(c) for c in ("__rev", "__cogs", "__rej", "__qty", "__qn", "__psum", "__pn")],
+        *[F.min(c).alias(c) for c in ("__pmin", "__qmin")],
+        *[F.max(c).alias(c) for c in ("__pmax", "__qmax")],
     )
-    return agg.select(
-        "product_name",
-        "category",
-        "variant_id",
-        "times_ordered",
-        "months_active",
+
+
+def _sku_names(t: Tables, need_category: bool) -> DataFrame:
+    """SKU id with product name, shelf life (and category); SKUs whose product (or category) is missing drop."""
+    uv = t.unit_variants.select(F.col("id").alias("uv_id"), F.col("product_id").alias("uv_product"))
+    p = t.products.select(
+        F.col("id").alias("p_id"), F.col("name").alias("product_name"), F.col("category_id").alias("p_cat"),
+        "shelf_life_days",
+    )
+    j = uv.join(p, uv.uv_product == p.p_id, "inner")
+    if need_category:
+        c = t.categories.select(F.col("id").alias("c_id"), F.col("name").alias("category"))
+        j = j.join(c, F.col("p_cat") == F.col("c_id"), "inner")
+    return j.drop("uv_product", "p_id", "p_cat", "c_id")
+
+
+def _named(stats: DataFrame, t: Tables, need_category: bool) -> DataFrame:
+    names = _sku_names(t, need_category)
+    return stats.join(names, stats.variant_id == names.uv_id, "inner").drop("uv_id")
+
+
+def _performance_columns() -> list[Column]:
+    return [
+        F.col("orders").alias("times_ordered"),
+        F.col("months").alias("months_active"),
         money("__rev").alias("total_revenue"),
         margin_pct().alias("gross_margin_pct"),
         rejection_pct().alias("rejection_rate_pct"),
-        div_round("__qty", "__n").alias("avg_qty_per_order"),
-    )
+        div_round("__qty", "__qn").alias("avg_qty_per_order"),
+    ]
+
+
+def sku_performance_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    r = _named(_remote_sku_stats(t, cfg), t, need_category=True)
+    return r.select("product_name", "category", "variant_id", *_performance_columns())
 
 
 def sku_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand, revenue, margin and rejection per SKU sold in the remote market."""
-    return sku_performance_from(Tables(spark, data_dir)).orderBy(
+    return sku_performance_from(Tables.of(spark, data_dir)).orderBy(
         F.col("gross_margin_pct").desc_nulls_last(), F.col("total_revenue").desc_nulls_last(), "variant_id"
     )
 
@@ -110,80 +152,66 @@ def _volatility(mx: str, mn: str, s: str, n: str) -> Column:
     return pct((F.col(mx) - F.col(mn)) * F.col(n), s)
 
 
+def _price_volatility(cfg: Config) -> Column:
+    """Price spread over mean price, for SKUs active in enough months; null for the rest."""
+    return F.when(F.col("months") >= cfg.min_active_months, _volatility("__pmax", "__pmin", "__psum", "__pn"))
+
+
 def sku_volatility_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
-    ln = _with_sku(_remote_lines(t, cfg), t, need_category=False)
-    per_order = ln.groupBy("variant_id", "product_name", "order_id", "month").agg(
-        F.min("selling_price").alias("__pmin"),
-        F.max("selling_price").alias("__pmax"),
-        F.sum("selling_price").alias("__psum"),
-        F.count("selling_price").alias("__pn"),
-        F.min("quantity_dispatched").alias("__qmin"),
-        F.max("quantity_dispatched").alias("__qmax"),
-        F.sum("quantity_dispatched").alias("__qsum"),
-        F.count("quantity_dispatched").alias("__qn"),
-    )
-    agg = per_order.groupBy("variant_id", "product_name").agg(
-        F.count_distinct("month").alias("months_with_orders"),
-        F.count(F.lit(1)).alias("total_orders"),
-        F.min("__pmin").alias("__pmin"),
-        F.max("__pmax").alias("__pmax"),
-        F.sum("__psum").alias("__psum"),
-        F.sum("__pn").alias("__pn"),
-        F.min("__qmin").alias("__qmin"),
-        F.max("__qmax").alias("__qmax"),
-        F.sum("__qsum").alias("__qsum"),
-        F.sum("__qn").alias("__qn"),
-    ).filter(F.col("months_with_orders") >= cfg.min_active_months)
-    return agg.select(
+    stats = _remote_sku_stats(t, cfg).filter(F.col("months") >= cfg.min_active_months)
+    r = _named(stats, t, need_category=False)
+    return r.select(
         "product_name",
         "variant_id",
-        "months_with_orders",
-        "total_orders",
-        div_round("total_orders", "months_with_orders", 1).alias("avg_orders_per_month"),
+        F.col("months").alias("months_with_orders"),
+        F.col("orders").alias("total_orders"),
+        div_round("orders", "months", 1).alias("avg_orders_per_month"),
         round_half_up("__pmin").alias("min_price"),
         round_half_up("__pmax").alias("max_price"),
         _volatility("__pmax", "__pmin", "__psum", "__pn").alias("price_volatility_pct"),
         round_half_up("__qmin").alias("min_qty"),
         round_half_up("__qmax").alias("max_qty"),
-        _volatility("__qmax", "__qmin", "__qsum", "__qn").alias("qty_volatility_pct"),
+        _volatility("__qmax", "__qmin", "__qty", "__qn").alias("qty_volatility_pct"),
     )
 
 
 def sku_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordering regularity and price and quantity spread per remote SKU active 3+ months."""
-    return sku_volatility_from(Tables(spark, data_dir)).orderBy(
+    return sku_volatility_from(Tables.of(spark, data_dir)).orderBy(
         F.col("months_with_orders").desc(), F.col("total_orders").desc(), "variant_id"
     )
 
 
-def sku_risk_flags_from(t: Tables, cfg: Config = DEFAULT, perf: DataFrame | None = None) -> DataFrame:
-    perf = perf if perf is not None else sku_performance_from(t, cfg)
-    vol = sku_volatility_from(t, cfg).select(F.col("variant_id").alias("v_id"), "price_volatility_pct")
-    j = perf.join(vol, perf.variant_id == vol.v_id, "left")
-    return j.select(
-        "variant_id",
-        "gross_margin_pct",
-        "price_volatility_pct",
-        (F.col("gross_margin_pct") < 0).alias("below_cost"),
-        (F.col("gross_margin_pct") > cfg.implausible_margin_pct).alias("implausible_margin"),
+def _flag_columns(cfg: Config) -> list[Column]:
+    gm = F.col("gross_margin_pct")
+    return [
+        (gm < 0).alias("below_cost"),
+        (gm > cfg.implausible_margin_pct).alias("implausible_margin"),
         (F.col("price_volatility_pct") > cfg.volatile_price_pct).alias("volatile_price"),
+    ]
+
+
+def _sku_assessment(t: Tables, cfg: Config) -> DataFrame:
+    """Performance, price volatility and risk flags of each remote SKU, from one pass over the lines."""
+    r = _named(_remote_sku_stats(t, cfg), t, need_category=True)
+    r = r.select("variant_id", "product_name", "shelf_life_days", *_performance_columns(),
+                 _price_volatility(cfg).alias("price_volatility_pct"))
+    return r.select("*", *_flag_columns(cfg))
+
+
+def sku_risk_flags_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    return _sku_assessment(t, cfg).select(
+        "variant_id", "gross_margin_pct", "price_volatility_pct", "below_cost", "implausible_margin", "volatile_price"
     )
 
 
 def sku_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remote SKUs selling below cost, with an implausibly high margin or unstable prices."""
-    return sku_risk_flags_from(Tables(spark, data_dir)).orderBy("variant_id")
+    return sku_risk_flags_from(Tables.of(spark, data_dir)).orderBy("variant_id")
 
 
 def sku_tiers_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
-    perf = sku_performance_from(t, cfg)
-    flags = sku_risk_flags_from(t, cfg, perf).select(
-        F.col("variant_id").alias("f_id"), "implausible_margin", "volatile_price"
-    )
-    uv = t.unit_variants.select(F.col("id").alias("uv_id"), F.col("product_id").alias("uv_product"))
-    p = t.products.select(F.col("id").alias("p_id"), "shelf_life_days")
-    shelf = uv.join(p, uv.uv_product == p.p_id, "inner").select("uv_id", "shelf_life_days")
-    j = perf.join(flags, perf.variant_id == flags.f_id, "left").join(shelf, F.col("variant_id") == F.col("uv_id"), "left")
+    j = _sku_assessment(t, cfg)
     gm = F.col("gross_margin_pct")
     avoid = (gm < cfg.avoid_margin_below) | (F.col("implausible_margin") == F.lit(True))
     launch = (
@@ -202,7 +230,7 @@ def sku_tiers_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def sku_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launch, pilot or avoid for each remote-market SKU."""
-    return sku_tiers_from(Tables(spark, data_dir)).orderBy("tier", "variant_id")
+    return sku_tiers_from(Tables.of(spark, data_dir)).orderBy("tier", "variant_id")
 
 
 def sku_leaders_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -235,7 +263,7 @@ def sku_leaders_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def sku_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best remote SKU by orders, revenue and margin, and lowest by rejection, per category and overall."""
-    return sku_leaders_from(Tables(spark, data_dir)).orderBy(F.col("category").asc_nulls_last(), "measure")
+    return sku_leaders_from(Tables.of(spark, data_dir)).orderBy(F.col("category").asc_nulls_last(), "measure")
 
 
 # ---------------------------------------------------------------- wastage
@@ -295,7 +323,7 @@ def wastage_split_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def wastage_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock losses per remote SKU, split into warehouse causes and customer rejection."""
-    return wastage_split_from(Tables(spark, data_dir)).orderBy(
+    return wastage_split_from(Tables.of(spark, data_dir)).orderBy(
         F.col("customer_rejection_qty").desc(), F.col("warehouse_wastage_qty").desc(), "variant_id"
     )
 
@@ -326,7 +354,7 @@ def wastage_summary_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def wastage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline of the remote wastage analysis."""
-    return wastage_summary_from(Tables(spark, data_dir))
+    return wastage_summary_from(Tables.of(spark, data_dir))
 
 
 def sku_wastage_rate_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -351,7 +379,7 @@ def sku_wastage_rate_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def sku_wastage_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock loss relative to quantity sold per SKU across both markets."""
-    return sku_wastage_rate_from(Tables(spark, data_dir)).orderBy("variant_id")
+    return sku_wastage_rate_from(Tables.of(spark, data_dir)).orderBy("variant_id")
 
 
 def wastage_cause(cfg: Config = DEFAULT) -> Column:
@@ -368,7 +396,7 @@ def wastage_by_month_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def wastage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly stock loss by cause class, across all SKUs."""
-    return wastage_by_month_from(Tables(spark, data_dir)).orderBy("month", "cause")
+    return wastage_by_month_from(Tables.of(spark, data_dir)).orderBy("month", "cause")
 
 
 # ---------------------------------------------------------------- category and price
@@ -395,7 +423,7 @@ def category_margin_rollup_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def category_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and margin by category and market, with category subtotals and a grand total."""
-    return category_margin_rollup_from(Tables(spark, data_dir)).orderBy(
+    return category_margin_rollup_from(Tables.of(spark, data_dir)).orderBy(
         F.col("category").asc_nulls_last(), F.col("market").asc_nulls_last()
     )
 
@@ -413,4 +441,4 @@ def sku_price_history_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 def sku_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly selling-price range and mean per SKU."""
-    return sku_price_history_from(Tables(spark, data_dir)).orderBy("variant_id", "month")
+    return sku_price_history_from(Tables.of(spark, data_dir)).orderBy("variant_id", "month")

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mavuno.plans import costs, logistics, markets, products
+from mavuno.plans.base import current_lines
 from mavuno.session import new_run_dir
-from mavuno.sources.snapshots import is_written
+from mavuno.sources.snapshots import is_written, read_written
+from mavuno.sources.tables import Tables
 
 # The published report set, in run order.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -28,6 +30,20 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def shared_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Tables:
+    """The tables of ``data_dir`` with the current order lines written once to ``out_dir/_current_lines``.
+
+    Most reports start from the latest version of every line; writing it once
+    saves each of them the shuffle over every extracted version, and a rerun
+    reuses a completed write.
+    """
+    t = Tables(spark, data_dir)
+    path = f"{out_dir.rstrip('/')}/_current_lines"
+    if not is_written(spark, path):
+        current_lines(t).write.mode("errorifexists").parquet(path)
+    return t.with_derived("current_lines", read_written(spark, path, t.order_lines.schema))
+
+
 def publish_reports(
     spark: SparkSession, data_dir: str, out_dir: str, reports: dict[str, Callable] | None = None
 ) -> DataFrame:
@@ -38,12 +54,13 @@ def publish_reports(
     read. If any report fails, the job fails after the others are attempted.
     """
     todo = reports or REPORTS
+    t = shared_tables(spark, data_dir, out_dir)
     done, failures = [], []
     for name, fn in todo.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         try:
             if not is_written(spark, path):
-                fn(spark, data_dir).write.mode("errorifexists").parquet(path)
+                fn(spark, t).write.mode("errorifexists").parquet(path)
             done.append((name, spark.read.parquet(path).count()))
         except Exception as e:  # collected so every other report still runs
             failures.append((name, e))

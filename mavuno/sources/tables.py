@@ -153,6 +153,15 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: "str | Tables") -> "Tables":
+        """``source`` itself when it is already a ``Tables``, else the tables of the data folder ``source``."""
+        return source if isinstance(source, Tables) else cls(spark, source)
+
+    def with_derived(self, key: str, df: DataFrame) -> "Tables":
+        """A copy whose derived table ``key`` (e.g. ``current_lines``) is ``df``, such as a written snapshot of it."""
+        return Tables(self.spark, self.data_dir, {**self._cache, f"__{key}": df})
+
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy whose table ``name`` is replaced by ``df``; derived caches are dropped."""
         base = {k: v for k, v in self._cache.items() if k in SCHEMAS}

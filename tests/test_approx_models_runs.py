@@ -10,6 +10,7 @@ from mavuno.plans import approx, models, runs
 from mavuno.plans.base import qualified_orders
 from mavuno.plans.products import loss_rows
 from mavuno.sources.tables import Tables
+from mavuno.testing import diff_rows
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -136,3 +137,7 @@ def test_publish_resumes_after_stop(spark, sf0001, tmp_path):
     for name, fn in runs.REPORTS.items():
         assert full[name] == fn(spark, sf0001).count()
         assert os.path.exists(os.path.join(out, name, "_SUCCESS"))
+    # Reports read the current lines written once for the run and still match a direct run.
+    assert os.path.exists(os.path.join(out, "_current_lines", "_SUCCESS"))
+    published = spark.read.parquet(os.path.join(out, "sku_tiers")).collect()
+    assert diff_rows(published, runs.REPORTS["sku_tiers"](spark, sf0001).collect()) == ""
