@@ -7,7 +7,7 @@ each public ``(spark, data_dir)`` function reads one data folder (or a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mavuno.config import DEFAULT, Config
@@ -292,6 +292,58 @@ def order_value_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_value_growth_from(Tables.of(spark, data_dir)).orderBy("market", "month")
 
 
+RETENTION_OFFSETS = (1, 3, 6)  # months after the first order at which a cohort is re-counted
+
+
+def cohort_retention(orders: DataFrame, offsets=RETENTION_OFFSETS) -> DataFrame:
+    """Per market and cohort month: new customers and how many still order ``k`` months later.
+
+    ``orders`` holds ``market``, ``company_id`` and ``order_date``. A customer's
+    cohort is the calendar month of its first order in the market; it counts as
+    retained at ``k`` when it orders in the calendar month ``k`` months after.
+    Counts and shares are null where that month lies after the latest order month
+    in the data (not yet observable), rather than reported as churn.
+
+    One aggregation per (market, customer) carries the first month and the set of
+    active months; the set is bounded by the number of calendar months, not by
+    the customer's order count, and combines map-side, so a customer holding a
+    large share of all orders sends only a few values through the shuffle.
+    """
+    per = orders.groupBy("market", "company_id").agg(
+        F.min("order_date").alias("__first"), F.collect_set(month_start("order_date")).alias("__months")
+    ).withColumn("cohort_month", month_start("__first"))
+    flags = [
+        F.array_contains("__months", F.add_months("cohort_month", k)).cast("int").alias(f"__r{k}") for k in offsets
+    ]
+    per = per.select("market", "cohort_month", F.array_max("__months").alias("__last"), *flags)
+    g = per.groupBy("market", "cohort_month").agg(
+        F.count(F.lit(1)).alias("new_customers"),
+        F.max("__last").alias("__last"),
+        *[F.sum(f"__r{k}").alias(f"__r{k}") for k in offsets],
+    )
+    # The latest month with any order: a window over the cohort table, whose size
+    # is bounded by markets x calendar months.
+    horizon = F.max("__last").over(Window.partitionBy())
+    g = g.withColumn("__h", horizon)
+    out = ["market", "cohort_month", "new_customers"]
+    for k in offsets:
+        seen = F.add_months("cohort_month", k) <= F.col("__h")
+        out.append(F.when(seen, F.col(f"__r{k}")).cast("bigint").alias(f"retained_{k}m"))
+    for k in offsets:
+        seen = F.add_months("cohort_month", k) <= F.col("__h")
+        out.append(F.when(seen, pct(f"__r{k}", "new_customers")).alias(f"retention_{k}m_pct"))
+    return g.select(*out)
+
+
+def customer_cohort_retention_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    return cohort_retention(qualified_orders(t, cfg).select("market", "company_id", "order_date"))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers per market still ordering 1, 3 and 6 months later."""
+    return customer_cohort_retention_from(Tables.of(spark, data_dir)).orderBy("market", "cohort_month")
+
+
 def cancellation_breakdown_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     o = orders_with_company(t, cfg).filter(live("deleted_at"))
     g = o.groupBy("market", "status", "cancellation_reason").agg(F.count(F.lit(1)).alias("orders"))

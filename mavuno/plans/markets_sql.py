@@ -145,3 +145,24 @@ SELECT q.id AS order_id, q.market, CAST(per.lines AS BIGINT) AS lines, q.total_a
        {r2("rev_u", "100000")} AS line_revenue,
        CAST(q.total_amount - {r2("rev_u", "100000")} AS DECIMAL(38,2)) AS difference
 FROM q JOIN per ON per.order_id = q.id"""
+
+CUSTOMER_COHORT_RETENTION_SQL = with_ctes(QUALIFIED_CTE) + f"""
+, act AS (SELECT DISTINCT market, company_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM q)
+, first AS (SELECT market, company_id, min(month) AS cohort_month FROM act GROUP BY ALL)
+, horizon AS (SELECT max(month) AS h FROM act)
+, flags AS (
+  SELECT f.market, f.cohort_month, f.company_id,
+         max(CASE WHEN a.month = f.cohort_month + INTERVAL 1 MONTH THEN 1 ELSE 0 END) AS r1,
+         max(CASE WHEN a.month = f.cohort_month + INTERVAL 3 MONTH THEN 1 ELSE 0 END) AS r3,
+         max(CASE WHEN a.month = f.cohort_month + INTERVAL 6 MONTH THEN 1 ELSE 0 END) AS r6
+  FROM first f JOIN act a USING (market, company_id) GROUP BY ALL
+)
+, g AS (SELECT market, cohort_month, count(*) AS n, sum(r1) AS r1, sum(r3) AS r3, sum(r6) AS r6 FROM flags GROUP BY ALL)
+SELECT market, cohort_month, CAST(n AS BIGINT) AS new_customers,
+       CAST(CASE WHEN cohort_month + INTERVAL 1 MONTH <= h THEN r1 END AS BIGINT) AS retained_1m,
+       CAST(CASE WHEN cohort_month + INTERVAL 3 MONTH <= h THEN r3 END AS BIGINT) AS retained_3m,
+       CAST(CASE WHEN cohort_month + INTERVAL 6 MONTH <= h THEN r6 END AS BIGINT) AS retained_6m,
+       CASE WHEN cohort_month + INTERVAL 1 MONTH <= h THEN {p2("r1", "n")} END AS retention_1m_pct,
+       CASE WHEN cohort_month + INTERVAL 3 MONTH <= h THEN {p2("r3", "n")} END AS retention_3m_pct,
+       CASE WHEN cohort_month + INTERVAL 6 MONTH <= h THEN {p2("r6", "n")} END AS retention_6m_pct
+FROM g, horizon"""

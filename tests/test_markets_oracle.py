@@ -20,6 +20,7 @@ CASES = [
     (m.cancellation_breakdown, sql.CANCELLATION_BREAKDOWN_SQL),
     (m.customer_margin_ranking, sql.CUSTOMER_MARGIN_RANKING_SQL),
     (m.order_total_reconciliation, sql.ORDER_TOTAL_RECONCILIATION_SQL),
+    (m.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION_SQL),
 ]
 
 
