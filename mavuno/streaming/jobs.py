@@ -1,9 +1,12 @@
 """Structured Streaming jobs over appended extract files.
 
-* Line ingest and streamed market margin keep an append-only log of line
-  versions; the current table is "latest version per line id" over the log,
-  so exact repeats, replays and late older versions never win and a newer
-  version retracts the older one from every measure.
+* Line ingest keeps an append-only log of line versions; the current table
+  is "latest version per line id" over the log, so exact repeats, replays and
+  late older versions never win.
+* The streamed market margin keeps each line's current version in the
+  streaming state store and folds retraction deltas into per-order and
+  per-market sums (``streaming.margin``), so a newer version retracts the
+  older one from every measure at a per-batch cost independent of history.
 * The wastage tally and dispatch-day counts are stateful streaming
   aggregations without a watermark: a late row still updates its key, and the
   state is checkpointed, so a restart neither loses nor double counts rows.
@@ -23,10 +26,10 @@ from mavuno.functions.numeric import dec
 from mavuno.operators.filters import live, market_of
 from mavuno.operators.versions import latest_per_key
 from mavuno.plans.base import qualification
-from mavuno.plans.markets import market_margin_from
 from mavuno.session import new_run_dir
 from mavuno.sources.tables import SCHEMAS, Tables
 from mavuno.streaming.batches import read_log, read_newest, write_batch
+from mavuno.streaming.margin import maintain_market_margin, read_market_margin
 
 LINE_SCHEMA = SCHEMAS["order_lines"]
 
@@ -95,48 +98,12 @@ def stream_order_lines_ingest(spark: SparkSession, data_dir: str, state_dir: str
     return read_current_lines(spark, st)
 
 
-def maintain_market_margin(
-    spark: SparkSession,
-    source_dir: str,
-    lookup_dir: str,
-    state_dir: str,
-    cfg: Config = DEFAULT,
-    trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-):
-    """Keep per-market margin figures current as line files stream in.
+def stream_market_margin(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the line files of ``data_dir``; returns the current per-market figures.
 
-    Orders and companies are static lookups read from ``lookup_dir``. After
-    each micro-batch the figures are recomputed from the current lines (so a
-    newer line version replaces the older one in every measure) and written
-    as that batch's snapshot under ``state_dir/figures``.
+    The figures are maintained incrementally from per-line retraction deltas
+    (see ``streaming.margin``), not recomputed from the line history.
     """
-    log_root, fig_root = f"{state_dir}/lines_log", f"{state_dir}/figures"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch, "id", "updated_at"), log_root, batch_id)
-        t = Tables(spark, lookup_dir)
-        figures = market_margin_from(t, cfg, lines=read_current_lines(spark, state_dir))
-        write_batch(figures, fig_root, batch_id)
-
-    src = stream_source(spark, source_dir, "order_lines", max_files_per_trigger)
-    return _run(src.writeStream.foreachBatch(update), f"{state_dir}/checkpoint", trigger)
-
-
-def read_market_margin(spark: SparkSession, state_dir: str) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("market", T.StringType()),
-        T.StructField("orders_with_line_items", T.LongType()),
-        T.StructField("gross_revenue", T.DecimalType(38, 2)),
-        T.StructField("total_cogs", T.DecimalType(38, 2)),
-        T.StructField("gross_margin_pct", T.DecimalType(38, 2)),
-        T.StructField("rejection_rate_pct", T.DecimalType(38, 2)),
-    ])
-    return read_newest(spark, f"{state_dir}/figures", schema)
-
-
-def stream_market_margin(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Stream the line files of ``data_dir``; returns the current per-market figures."""
     st = _dirs(spark, "stream_market_margin", state_dir)
     maintain_market_margin(spark, data_dir, data_dir, st)
     return read_market_margin(spark, st)

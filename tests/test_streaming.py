@@ -111,3 +111,35 @@ def test_registered_stream_jobs_match_batch(spark, sf001):
     assert diff_rows(S.stream_order_lines_ingest(spark, sf001).collect(),
                      current_lines(Tables(spark, sf001)).collect()) == ""
     assert diff_rows(S.stream_market_margin(spark, sf001).collect(), market_margin(spark, sf001).collect()) == ""
+
+
+def test_fold_deltas_moves_order_count_across_zero(spark):
+    from decimal import Decimal as D
+
+    from mavuno.streaming.margin import DELTA, fold_deltas, figures_from, read_snapshot_before
+
+    orders = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B")], "id long, market string")
+    empty = read_snapshot_before(spark, "/nonexistent-snapshots")
+    first = spark.createDataFrame([
+        (1, 1, D("10.00000"), 1, D("6.00"), D("0.500"), 1, D("2.000")),
+        (1, 1, D("5.00000"), 1, D("1.00"), None, 0, D("1.000")),  # no rejected quantity recorded
+        (2, 1, D("4.00000"), 1, D("2.00"), D("0.000"), 1, D("1.000")),
+        (9, 1, D("7.00000"), 1, D("1.00"), D("0.000"), 1, D("1.000")),  # order outside the filter
+    ], DELTA)
+    s1 = fold_deltas(empty, first, orders)
+    f1 = {r.market: r for r in figures_from(s1).collect()}
+    assert set(f1) == {"A"}
+    assert f1["A"].orders_with_line_items == 2
+    assert f1["A"].gross_revenue == D("19.00") and f1["A"].total_cogs == D("9.00")
+    assert f1["A"].rejection_rate_pct == D("12.50")  # 0.5 of 4 dispatched
+
+    # The only line of order 2 is retracted; order 3 of market B gets its first line.
+    second = spark.createDataFrame([
+        (2, -1, D("-4.00000"), -1, D("-2.00"), D("0.000"), -1, D("-1.000")),
+        (3, 1, D("8.00000"), 1, D("2.00"), D("1.000"), 1, D("4.000")),
+    ], DELTA)
+    s2 = fold_deltas(s1, second, orders)
+    f2 = {r.market: r for r in figures_from(s2).collect()}
+    assert f2["A"].orders_with_line_items == 1 and f2["A"].gross_revenue == D("15.00")
+    assert f2["B"].orders_with_line_items == 1 and f2["B"].gross_margin_pct == D("75.00")
+    assert s2.filter("order_id = 2").count() == 0
