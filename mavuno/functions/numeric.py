@@ -22,12 +22,34 @@ def dec(p: int, s: int) -> str:
     return f"decimal({p},{s})"
 
 
+def div_round_sql(n: str, d: str, scale: int = 2, out_precision: int = 38) -> str:
+    """SQL text of ``div_round`` for SQL operands (column names or expressions).
+
+    The same expression as the Column form, built as one string so that a
+    report with many ratios costs one call to the JVM per ratio.
+    """
+    f = f"CAST({10**scale} AS DECIMAL(20,0))"
+    a = f"(abs({n}) * {f})"
+    b = f"abs(nullif({d}, 0))"
+    q0 = f"floor({a} / {b})"
+    r0 = f"({a} - {q0} * {b})"
+    q = f"(CASE WHEN {r0} < 0 THEN {q0} - 1 WHEN {r0} >= {b} THEN {q0} + 1 ELSE {q0} END)"
+    r = f"(CASE WHEN {r0} < 0 THEN {r0} + {b} WHEN {r0} >= {b} THEN {r0} - {b} ELSE {r0} END)"
+    mag = f"({q} + CASE WHEN {r} * 2 >= {b} THEN 1 ELSE 0 END)"
+    signed = f"(CASE WHEN (({n}) < 0) <> (({d}) < 0) THEN -{mag} ELSE {mag} END)"
+    return f"CAST(CAST({signed} AS DECIMAL(38,0)) / {f} AS DECIMAL({out_precision},{scale}))"
+
+
 def div_round(n, d, scale: int = 2, out_precision: int = 38) -> Column:
     """Exact ``n / d`` rounded half away from zero to ``scale`` places.
 
     Null when either side is null or ``d`` is zero. ``n`` and ``d`` are decimal
-    or integral columns; the result is ``decimal(out_precision, scale)``.
+    or integral columns; the result is ``decimal(out_precision, scale)``. When
+    both are strings they are read as SQL (a column name is one) and the
+    expression is built in a single step.
     """
+    if isinstance(n, str) and isinstance(d, str):
+        return F.expr(div_round_sql(n, d, scale, out_precision))
     n, d = _col(n), _col(d)
     factor = F.lit(10**scale).cast(dec(20, 0))
     a = F.abs(n) * factor
@@ -43,6 +65,8 @@ def div_round(n, d, scale: int = 2, out_precision: int = 38) -> Column:
 
 def pct(n, d, scale: int = 2) -> Column:
     """Exact ``100 * n / d`` rounded once to ``scale`` places (null on a zero divisor)."""
+    if isinstance(n, str) and isinstance(d, str):
+        return div_round(f"(({n}) * 100)", d, scale)
     return div_round(_col(n) * F.lit(100), d, scale)
 
 

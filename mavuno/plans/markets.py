@@ -35,7 +35,7 @@ def margin_sums() -> list[Column]:
 
 def margin_pct(rev="__rev", cogs="__cogs") -> Column:
     """100 x (revenue - cost) / revenue, exact and rounded once; null on zero revenue."""
-    return pct(F.col(rev) - F.col(cogs), rev)
+    return pct(f"{rev} - {cogs}", rev)
 
 
 def rejection_pct(rej="__rej", qty="__qty") -> Column:
