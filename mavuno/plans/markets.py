@@ -344,6 +344,43 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_cohort_retention_from(Tables.of(spark, data_dir)).orderBy("market", "cohort_month")
 
 
+def weekday_profile(orders: DataFrame) -> DataFrame:
+    """Per market and ISO weekday (1 = Monday) of the order date: volume, value and punctuality.
+
+    ``orders`` holds ``market``, ``order_date``, ``total_amount`` and
+    ``on_time_delivery``. The share of the market's orders is taken over the
+    aggregated table (markets x 7 rows), so no window runs over order rows.
+    """
+    g = orders.groupBy("market", (F.weekday("order_date") + 1).alias("iso_weekday")).agg(
+        F.first(F.date_format("order_date", "EEEE")).alias("weekday"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("total_amount").alias("__v"),
+        F.count("total_amount").alias("__vn"),
+        F.count_if(F.col("on_time_delivery")).alias("__ot"),
+        F.count("on_time_delivery").alias("__as"),
+    )
+    g = g.withColumn("__mo", F.sum("orders").over(Window.partitionBy("market")))
+    return g.select(
+        "market",
+        "iso_weekday",
+        "weekday",
+        "orders",
+        F.col("__v").cast(dec(38, 2)).alias("order_value"),
+        div_round("__v", "__vn").alias("avg_order_value"),
+        pct("orders", "__mo").alias("order_share_pct"),
+        pct("__ot", "__as").alias("on_time_pct"),
+    )
+
+
+def market_weekday_profile_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    return weekday_profile(qualified_orders(t, cfg))
+
+
+def market_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, value and on-time rate per market and weekday, to choose dispatch days."""
+    return market_weekday_profile_from(Tables.of(spark, data_dir)).orderBy("market", "iso_weekday")
+
+
 def cancellation_breakdown_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     o = orders_with_company(t, cfg).filter(live("deleted_at"))
     g = o.groupBy("market", "status", "cancellation_reason").agg(F.count(F.lit(1)).alias("orders"))

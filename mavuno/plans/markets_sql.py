@@ -166,3 +166,16 @@ SELECT market, cohort_month, CAST(n AS BIGINT) AS new_customers,
        CASE WHEN cohort_month + INTERVAL 3 MONTH <= h THEN {p2("r3", "n")} END AS retention_3m_pct,
        CASE WHEN cohort_month + INTERVAL 6 MONTH <= h THEN {p2("r6", "n")} END AS retention_6m_pct
 FROM g, horizon"""
+
+MARKET_WEEKDAY_PROFILE_SQL = with_ctes(QUALIFIED_CTE) + f"""
+, g AS (
+  SELECT market, CAST(isodow(order_date) AS INTEGER) AS iso_weekday, dayname(order_date) AS weekday,
+         count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(38,2)) AS order_value,
+         {r2(f"sum({units('total_amount', 2)})", "count(total_amount) * 100")} AS avg_order_value,
+         count(*) FILTER (WHERE on_time_delivery) AS ot, count(on_time_delivery) AS assessed
+  FROM q GROUP BY 1, 2, 3
+)
+SELECT market, iso_weekday, weekday, orders, order_value, avg_order_value,
+       {p2("orders", "sum(orders) OVER (PARTITION BY market)")} AS order_share_pct,
+       {p2("ot", "assessed")} AS on_time_pct
+FROM g"""

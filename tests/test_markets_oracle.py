@@ -21,6 +21,7 @@ CASES = [
     (m.customer_margin_ranking, sql.CUSTOMER_MARGIN_RANKING_SQL),
     (m.order_total_reconciliation, sql.ORDER_TOTAL_RECONCILIATION_SQL),
     (m.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION_SQL),
+    (m.market_weekday_profile, sql.MARKET_WEEKDAY_PROFILE_SQL),
 ]
 
 
