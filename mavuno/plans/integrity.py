@@ -1,8 +1,8 @@
 """Data-integrity jobs: referential gaps, validation with quarantine, curation, upserts, pseudonyms.
 
-Validation jobs judge every row with column expressions (first failing check
+Validation jobs check every row with column expressions (first failing check
 wins, via one ordered ``when`` chain), write passing rows and quarantined rows
-to separate tables in one run folder, and return the verdict per row.
+to separate tables in one run folder, and return the outcome per row.
 """
 
 from __future__ import annotations
@@ -93,10 +93,10 @@ def expense_quality_check(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Validate expenses: write clean rows and quarantined rows (with their issue); return id and issue."""
     t = Tables.of(spark, data_dir)
     out = out_dir or new_run_dir(spark, "expense_quality_check")
-    judged = write_snapshot(expense_issues(t), f"{out}/judged")
-    judged.filter(F.col("issue").isNull()).drop("issue").write.mode("errorifexists").parquet(f"{out}/clean")
-    judged.filter(F.col("issue").isNotNull()).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return judged.select("id", "issue")
+    checked = write_snapshot(expense_issues(t), f"{out}/checked")
+    checked.filter(F.col("issue").isNull()).drop("issue").write.mode("errorifexists").parquet(f"{out}/clean")
+    checked.filter(F.col("issue").isNotNull()).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return checked.select("id", "issue")
 
 
 def line_reasons(t: Tables, lines: DataFrame | None = None) -> DataFrame:
@@ -118,10 +118,10 @@ def curate_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Pass valid current lines to a curated table and quarantine the rest with a reason."""
     t = Tables.of(spark, data_dir)
     out = out_dir or new_run_dir(spark, "curate_order_lines")
-    judged = write_snapshot(line_reasons(t), f"{out}/judged")
-    judged.filter(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(f"{out}/curated")
-    judged.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return judged.select("id", "reason")
+    checked = write_snapshot(line_reasons(t), f"{out}/checked")
+    checked.filter(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(f"{out}/curated")
+    checked.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return checked.select("id", "reason")
 
 
 def pseudonyms_from(t: Tables) -> DataFrame:
