@@ -143,3 +143,8 @@ def test_fold_deltas_moves_order_count_across_zero(spark):
     assert f2["A"].orders_with_line_items == 1 and f2["A"].gross_revenue == D("15.00")
     assert f2["B"].orders_with_line_items == 1 and f2["B"].gross_margin_pct == D("75.00")
     assert s2.filter("order_id = 2").count() == 0
+
+
+def test_stream_market_margin_on_odd_rows(spark, odd):
+    # Nulls in prices and quantities, exact repeats and several versions per line id.
+    assert diff_rows(S.stream_market_margin(spark, odd).collect(), market_margin(spark, odd).collect()) == ""
