@@ -57,8 +57,35 @@ def orders_with_company(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     )
 
 
+def _sql_text(v: str) -> str:
+    """A SQL string literal for ``v``."""
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def qualification_sql(cfg: Config = DEFAULT) -> str:
+    """SQL text of the standard business filter over order and company columns.
+
+    Live orders with a positive total, whose company name is known and matches
+    none of the excluded patterns (case-insensitive), and which are not
+    customer-preference cancellations; a cancelled order with a null reason
+    evaluates to null and is dropped.
+    """
+    names = " AND ".join(f"NOT company_name ILIKE {_sql_text(p)}" for p in cfg.excluded_name_patterns)
+    reasons = ", ".join(_sql_text(r) for r in cfg.preference_reasons)
+    return (
+        "deleted_at IS NULL AND total_amount > 0 AND company_name IS NOT NULL"
+        + (f" AND {names}" if names else "")
+        + f" AND NOT (status = {_sql_text(cfg.cancelled_status)} AND cancellation_reason IN ({reasons}))"
+    )
+
+
 def qualification(cfg: Config = DEFAULT):
-    """The standard business filter as one predicate over order and company columns."""
+    """The standard business filter as one predicate, built in a single step from its SQL text."""
+    return F.expr(qualification_sql(cfg))
+
+
+def qualification_columns(cfg: Config = DEFAULT):
+    """The same filter assembled from the column helpers (kept to check the SQL text against)."""
     return (
         live("deleted_at")
         & (F.col("total_amount") > 0)

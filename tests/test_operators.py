@@ -47,3 +47,13 @@ def test_positions_cover_one_to_n_in_key_order(spark):
     got = sorted((r["pos"], r["id"]) for r in positions_in_key_order(df, "id", "pos", partitions=3).collect())
     assert [p for p, _ in got] == list(range(1, len(keys) + 1))
     assert [k for _, k in got] == sorted(keys)
+
+
+def test_filter_sql_text_matches_column_form(spark, odd):
+    from mavuno.plans.base import orders_with_company, qualification, qualification_columns
+    from mavuno.sources.tables import Tables
+    from mavuno.testing import diff_rows
+
+    o = orders_with_company(Tables(spark, odd))
+    assert diff_rows(o.filter(qualification()).collect(), o.filter(qualification_columns()).collect()) == ""
+    assert o.filter(qualification()).count() > 0
