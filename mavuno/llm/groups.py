@@ -50,7 +50,9 @@ def deal_buckets(rows: DataFrame, spread: str, max_rows: int) -> DataFrame:
 
     Any two rows of a bucket meet in at least one task. A bucket within
     ``max_rows`` is one task; a larger one is cut into parts by ``spread``, a
-    long column, and each pair of parts is a task.
+    long column, and each pair of parts is a task. ``side`` is 0 where a task
+    holds one part or bucket, else 1 or 2 by part: pairs of rows of side 0, or of
+    two sides, are those that meet in no other task of the bucket.
     """
     large = (
         rows.groupBy("bucket").count().filter(F.col("count") > max_rows).select("bucket", F.ceil(F.col("count") / max_rows).alias("parts"))
@@ -62,7 +64,12 @@ def deal_buckets(rows: DataFrame, spread: str, max_rows: int) -> DataFrame:
         F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(-1).cast("long"))).otherwise(F.expr("sequence(0L, parts - 1)"))).alias("_met"),
     )
     pair = F.xxhash64("bucket", F.least("_own", "_met"), F.greatest("_own", "_met"))
-    return met.select(*rows.columns, F.when(F.col("_met") < 0, F.col("bucket")).otherwise(pair).alias("task"))
+    alone = (F.col("_met") < 0) | (F.col("_met") == F.col("_own"))
+    return met.select(
+        *rows.columns,
+        F.when(F.col("_met") < 0, F.col("bucket")).otherwise(pair).alias("task"),
+        F.when(alone, 0).when(F.col("_own") < F.col("_met"), 1).otherwise(2).alias("side"),
+    )
 
 
 def by_task(rows: DataFrame) -> DataFrame:

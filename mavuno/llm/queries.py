@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mavuno.llm import packing, quality, secrets, simhash
+from mavuno.llm import chat, embeddings, licenses, packing, quality, secrets, simhash, warc
+from mavuno.llm import token_counts as counts
+from mavuno.session import new_run_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +62,54 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     """The place of every piece of every document in training sequences of 4096 tokens."""
     packed = packing.pack(table(spark, folder, "documents"), tokenizer or tokenizer_file("word_bpe_49k.json"), keep_ids=False)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
+    docs = table(spark, folder, "documents")
+    counted = docs.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        counts.token_count(docs["text"], tokenizer or tokenizer_file("byte_bpe_50k.json")).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def licenses_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices of every document."""
+    templates = licenses.NAMES + licenses.NOTICES
+    found = licenses.license_spans(table(spark, folder, "documents"), templates)
+    names = F.filter("spans", lambda s: s["template"] < len(licenses.NAMES))
+    starts = F.transform(names, lambda s: s["start"])
+    label = F.array(*(F.lit(t.label) for t in templates))
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: F.element_at(label, s["template"] + 1)))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(names).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["score"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from WARC archives written under the session's shared folder."""
+    pages = table(spark, folder, "pages").select("page_id", "url", F.col("html").alias("payload"))
+    archives = new_run_dir(spark, "warc")
+    index = warc.write_archives(pages, archives)
+    found = warc.read_records(index, archives, payloads=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.9 or more."""
+    found = embeddings.near_vectors(table(spark, folder, "embeddings"), cosine=0.9)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every maximal conversation in chat format."""
+    return chat.format_chats(table(spark, folder, "conversations"))
