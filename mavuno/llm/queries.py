@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mavuno.llm import chat, embeddings, licenses, packing, quality, secrets, simhash, warc
+from mavuno.llm import chat, embeddings, licenses, packing, pieces, quality, secrets, simhash, warc
 from mavuno.llm import token_counts as counts
 from mavuno.session import new_run_dir
 
@@ -113,3 +113,11 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every maximal conversation in chat format."""
     return chat.format_chats(table(spark, folder, "conversations"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, and the length of the text they decode to."""
+    model = model or tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode(table(spark, folder, "documents"), model)
+    decoded = F.length(pieces.decode(F.col("ids"), model)).cast("long")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), decoded.alias("n_decoded"), "ids")
