@@ -64,19 +64,30 @@ def encode_words(words: DataFrame, model: str) -> DataFrame:
     starts = short.select("word", F.explode(F.sequence(F.lit(1), size)).alias("s"))
     ends = starts.select("word", "s", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("s") + 1))).alias("n"))
     substrings = ends.select("word", "s", "n", F.substring("word", F.col("s"), F.col("n")).alias("piece"))
-    edge = F.struct((-F.col("score")).alias("rank"), "s", (F.col("s") + F.col("n")).alias("e"), "id")
+    # Cuts between characters are bits of a long: an edge has one at each end and may have others within.
+    bit = lambda at: F.expr(f"shiftleft(1L, {at})")
+    edge = F.struct(
+        (-F.col("score")).alias("rank"),
+        "s",
+        (F.col("s") + F.col("n")).alias("e"),
+        "id",
+        (bit("s") + bit("s + n")).alias("ends"),
+        (bit("s + n") - 2 * bit("s")).alias("within"),
+    )
     # The piece table is as large as the vocabulary, not the corpus. Single characters keep words without pieces.
     found = substrings.join(F.broadcast(pieces), "piece", "left").filter("id is not null or n = 1")
     lattice = found.groupBy("word").agg(F.array_sort(F.collect_list(F.when(F.col("id").isNotNull(), edge))).alias("edges"))
 
     def merge(cuts: Column, _: Column) -> Column:
-        spans_two = lambda e: F.array_position(cuts, e["e"]) == F.array_position(cuts, e["s"]) + 2
-        best = F.slice(F.filter("longer", lambda e: F.array_contains(cuts, e["s"]) & spans_two(e)), 1, 1)
-        return F.aggregate(best, cuts, lambda now, e: F.filter(now, lambda c: (c <= e["s"]) | (c >= e["e"])))
+        spans_two = lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["within"])) == 1)
+        best = F.slice(F.filter("longer", spans_two), 1, 1)
+        return F.aggregate(best, cuts, lambda now, e: now.bitwiseAND(F.bitwise_not(e["within"])))
 
     longer = lattice.withColumn("longer", F.filter("edges", lambda e: e["e"] > e["s"] + 1))
     steps = F.slice(F.sequence(F.lit(1), size), F.lit(1), F.least(size - 1, F.size("longer")))
-    segmented = longer.withColumn("cuts", F.aggregate(steps, F.sequence(F.lit(1), size + 1), merge))
+    every_cut = F.expr("shiftleft(1L, length(word) + 2) - 2L")
+    merged = longer.withColumn("left", F.aggregate(steps, every_cut, merge))
+    segmented = merged.withColumn("cuts", F.filter(F.sequence(F.lit(1), size + 1), lambda at: F.getbit("left", at) == 1))
 
     def ids_at(start: Column, place: Column) -> Column:
         end = F.get(F.col("cuts"), place + 1)

@@ -113,7 +113,8 @@ def randomness_bars(docs: DataFrame, false_share: float = 0.05, least: float = 0
         counts.setdefault(row["range"], [0] * BINS)[max(0, row["bin"])] += row["count"]
     bars = {}
     for range_, bins in counts.items():
-        generated = 2 * sum(bins[BINS // 2 :])
+        # One more than seen, or a single key would never pass.
+        generated = 2 * (sum(bins[BINS // 2 :]) + 1)
         for bin_ in range(int(least * BINS), BINS):
             passing = sum(bins[bin_:])
             if passing and 1 - generated * (1 - bin_ / BINS) / passing <= false_share:

@@ -158,10 +158,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     prints = cut_lineage(docs.select("doc_id", fingerprint(docs["text"], shingle).alias("print")))
     classes = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
     linked = connected_components(near_fingerprints(prints, max_bits)).withColumnRenamed("node", "print")
-    named = classes.join(linked, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    named = cut_lineage(named)
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(named.join(smallest, "component").select("print", "component_id"), "print").select("doc_id", "print", "component_id")
+    members = cut_lineage(classes.join(linked, "print"))
+    # Written first, so that the join below can split a component that is large.
+    smallest = cut_lineage(members.groupBy("component").agg(F.min("first").alias("component_id")))
+    joined = members.join(smallest, "component").select("print", "component_id")
+    named = classes.join(joined, "print", "left").select("print", F.coalesce("component_id", "first").alias("component_id"))
+    return prints.join(named, "print").select("doc_id", "print", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
