@@ -78,26 +78,33 @@ def encode_words(words: DataFrame, model: str) -> DataFrame:
     found = substrings.join(F.broadcast(pieces), "piece", "left").filter("id is not null or n = 1")
     lattice = found.groupBy("word").agg(F.array_sort(F.collect_list(F.when(F.col("id").isNotNull(), edge))).alias("edges"))
 
-    def merge(cuts: Column, _: Column) -> Column:
-        spans_two = lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["within"])) == 1)
-        best = F.slice(F.filter("longer", spans_two), 1, 1)
-        return F.aggregate(best, cuts, lambda now, e: now.bitwiseAND(F.bitwise_not(e["within"])))
-
-    longer = lattice.withColumn("longer", F.filter("edges", lambda e: e["e"] > e["s"] + 1))
-    steps = F.slice(F.sequence(F.lit(1), size), F.lit(1), F.least(size - 1, F.size("longer")))
-    every_cut = F.expr("shiftleft(1L, length(word) + 2) - 2L")
-    merged = longer.withColumn("left", F.aggregate(steps, every_cut, merge))
-    segmented = merged.withColumn("cuts", F.filter(F.sequence(F.lit(1), size + 1), lambda at: F.getbit("left", at) == 1))
-
-    def ids_at(start: Column, place: Column) -> Column:
-        end = F.get(F.col("cuts"), place + 1)
-        known = F.transform(F.filter("edges", lambda e: (e["s"] == start) & (e["e"] == end)), lambda e: F.array(e["id"]))
+    def segmented(edges: Column) -> Column:
+        """Where the segments of a word begin and end; the arrays are bound once, not worked out at each step."""
+
+        def merge(cuts: Column, longer: Column) -> Column:
+            spans_two = lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["within"])) == 1)
+            best = F.slice(F.filter(longer, spans_two), 1, 1)
+            return F.aggregate(best, cuts, lambda now, e: now.bitwiseAND(F.bitwise_not(e["within"])))
+
+        longer = F.filter(edges, lambda e: e["e"] > e["s"] + 1)
+        steps = lambda found: F.array_repeat(found, F.least(F.length("word") - 1, F.size(found)))
+        places = lambda cuts: F.filter(F.sequence(F.lit(1), F.length("word") + 1), lambda at: F.getbit(cuts, at) == 1)
+        every_cut = F.expr("shiftleft(1L, length(word) + 2) - 2L")
+        return F.element_at(F.transform(F.array(longer), lambda found: F.aggregate(steps(found), every_cut, merge, places)), 1)
+
+    def spelled_out(edges: Column, cuts: Column) -> Column:
+        segments = F.slice(cuts, F.lit(1), F.size(cuts) - 1)
+        return F.flatten(F.transform(segments, lambda start, place: ids_at(edges, start, F.get(cuts, place + 1))))
+
+    def ids_at(edges: Column, start: Column, end: Column) -> Column:
+        known = F.transform(F.filter(edges, lambda e: (e["s"] == start) & (e["e"] == end)), lambda e: F.array(e["id"]))
         spelled = F.hex(F.encode(F.substring(F.col("word"), start, end - start), "UTF-8"))
         byte = lambda i: F.conv(F.substring(spelled, 2 * i - 1, F.lit(2)), 16, 10).cast("int") + first_byte
         return F.coalesce(F.get(known, F.lit(0)), F.transform(F.sequence(F.lit(1), (F.length(spelled) / 2).cast("int")), byte))
 
-    segments = F.slice("cuts", F.lit(1), F.size("cuts") - 1)
-    encoded = segmented.select("word", F.flatten(F.transform(segments, ids_at)).alias("ids"))
+    bound = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)
+    ids = bound(F.col("edges"), lambda edges: bound(segmented(edges), lambda cuts: spelled_out(edges, cuts)))
+    encoded = lattice.select("word", ids.alias("ids"))
 
     def whole(long_words: pa.Array) -> pa.Array:
         # The library puts a space of its own before the text; a leading letter keeps it apart from the word.
@@ -113,7 +120,9 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     """(doc_id, ids) of every document."""
     split = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_of(F.col("text")).alias("words"))
     placed = split.select("row", F.posexplode("words").alias("place", "word")).groupBy("row", "word").agg(F.collect_list("place").alias("places"))
-    words = encode_words(split.select(F.explode("words").alias("word")).distinct(), model)
+    # Few bytes but much work: a fixed number of parts keeps adaptive execution from joining them.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = encode_words(split.select(F.explode("words").alias("word")).distinct().repartition(parts, "word"), model)
     found = placed.join(cut_lineage(words), "word").groupBy("row").agg(F.collect_list(F.struct("places", "ids")).alias("found"))
     spots = F.flatten(F.transform("found", lambda f: F.transform(f["places"], lambda p: F.struct(p.alias("place"), f["ids"].alias("ids")))))
     ids = F.flatten(F.transform(F.array_sort(spots), lambda s: s["ids"]))
