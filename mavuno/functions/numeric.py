@@ -78,3 +78,9 @@ def round_half_up(c, scale: int = 2, precision: int = 38) -> Column:
 def line_revenue(price="selling_price", qty="quantity_dispatched") -> Column:
     """Exact line revenue: unit price times dispatched quantity, decimal(33,5)."""
     return _col(price) * _col(qty)
+
+
+def wall_micros(ts) -> Column:
+    """Microseconds since 1970 on the wall clock of a zone-less timestamp, whatever the session's time zone."""
+    seconds = F.unix_date(F.to_date(ts)).cast("long") * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), F.col(ts) if isinstance(ts, str) else ts) * 1_000_000).cast("long")

@@ -20,6 +20,8 @@ def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 100
 
     The median is the middle value, or the mean of the two middle values when
     ``n`` is even, computed in exact decimal arithmetic. Null when ``n`` is 0.
+    Meant for few groups, such as markets: their brackets, one row a group, are
+    broadcast, so that the rows themselves are not shuffled by group.
     """
     eps = 3.0 / accuracy
     v = F.col(value)
@@ -33,7 +35,7 @@ def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 100
     # per group (value null), values inside keep their own count, values above drop.
     v, lo, hi = F.col("__v"), F.col("__lo"), F.col("__hi")
     counted = (
-        src.join(stats, keys, "inner")
+        src.join(F.broadcast(stats), keys, "inner")
         .filter(v <= hi)
         .select(*keys, F.when(v >= lo, v).alias("__iv"))
         .groupBy(*keys, "__iv")

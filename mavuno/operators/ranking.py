@@ -76,7 +76,7 @@ def prefix_sums(df: DataFrame, order_cols: list, weight: str, out: str, partitio
 def rank_desc_within(df: DataFrame, group_cols: list[str], value: str, out: str) -> DataFrame:
     """``df`` with ``out``: 1 + the number of rows of the same group with a strictly greater ``value``.
 
-    Ties share a rank (competition ranking); null values rank after all others.
+    Meant for few groups, such as markets. Ties share a rank (competition ranking); null values rank after all others.
     No group is gathered in one task: distinct values are counted per group,
     a global running count in (group, value descending) order is taken with
     ``prefix_sums``, and each group's starting count (one row per group) is
@@ -88,7 +88,8 @@ def rank_desc_within(df: DataFrame, group_cols: list[str], value: str, out: str)
     starts = run.groupBy(*group_cols).agg(F.min("__before").alias("__start"))
     starts = starts.select(*[F.col(g).alias(f"__s{i}") for i, g in enumerate(group_cols)], "__start")
     on_group = [F.col(g).eqNullSafe(F.col(f"__s{i}")) for i, g in enumerate(group_cols)]
-    ranks = run.join(starts, on_group, "inner").select(
+    # One row a group; without the broadcast each group's values would meet in one task.
+    ranks = run.join(F.broadcast(starts), on_group, "inner").select(
         *group_cols, value, (F.col("__before") - F.col("__start") + 1).cast("int").alias(out)
     )
     keyed = ranks.select(

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from mavuno.config import DEFAULT, Config
 from mavuno.functions.geo import nearest_neighbour_tour
-from mavuno.functions.numeric import dec, div_round, pct, round_half_up
+from mavuno.functions.numeric import dec, div_round, pct, round_half_up, wall_micros
 from mavuno.operators.filters import has_prefix, live, month_start, strictly_between
 from mavuno.plans.base import market_lines, qualified_orders, qualified_orders_wide
 from mavuno.plans.markets import market_margin_from, money
 from mavuno.session import new_run_dir
-from mavuno.sources.snapshots import is_written, read_written, write_snapshot
+from mavuno.sources import snapshots
+from mavuno.sources.snapshots import write_snapshot
 from mavuno.sources.tables import SCHEMAS, Tables
 
 RATE_COMPONENTS = ("fuel", "on_demand", "lunch", "parking")
@@ -259,7 +260,7 @@ def uncosted_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_lead_time_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     q = qualified_orders_wide(t, cfg).filter(F.col("dispatched_at").isNotNull())
-    micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("dispatched_at"))
+    micros = wall_micros("dispatched_at") - wall_micros("created_at")
     early = F.col("dispatched_at") < F.col("created_at")
     g = q.groupBy("market", month_start("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("dispatched_orders"),
@@ -544,7 +545,8 @@ def modelled_expense_rows(t: Tables, cfg: Config = DEFAULT, expenses: DataFrame
 
     Following the existing modelled records, a trip is recorded as one fuel-type
     expense carrying the whole modelled trip cost and the modelled road distance
-    as mileage, tagged and pending, with no vehicle or driver assigned. A trip
+    as mileage, tagged and pending. Vehicle and driver are those of the existing
+    tagged records, or null where these disagree or there are none. A trip
     counts as recorded when a tagged record of its date exists, so reruns add
     nothing. New records continue the id sequence and the tagged reference
     numbering (both read with one global aggregate). The batch holds at most one
@@ -564,7 +566,10 @@ def modelled_expense_rows(t: Tables, cfg: Config = DEFAULT, expenses: DataFrame
     tagged = exp.filter(has_prefix("reference", cfg.modelled_reference_prefix)).select(F.col("date").alias("t_date"))
     new = rows.join(tagged, F.col("date") == F.col("t_date"), "left_anti")
     ref_no = F.expr("try_cast(nullif(regexp_extract(reference, '([0-9]+)$', 1), '') AS BIGINT)")
+    is_tagged = has_prefix("reference", cfg.modelled_reference_prefix)
+    crew = [f(F.when(is_tagged, F.col(c))).alias(f"{name}_{c}") for c in ("vehicle_id", "driver_id") for name, f in (("least", F.min), ("most", F.max))]
     start = exp.agg(
+        *crew,
         F.coalesce(F.max("id"), F.lit(0)).alias("max_id"),
         F.coalesce(F.max(F.when(has_prefix("reference", cfg.modelled_reference_prefix), ref_no)), F.lit(0)).alias("max_ref"),
     ).first()
@@ -572,8 +577,7 @@ def modelled_expense_rows(t: Tables, cfg: Config = DEFAULT, expenses: DataFrame
     return new.select(
         (F.lit(start["max_id"]) + k).cast("bigint").alias("id"),
         F.format_string(cfg.modelled_reference_prefix + "%03d", F.lit(start["max_ref"]) + k).alias("reference"),
-        F.lit(None).cast("int").alias("vehicle_id"),
-        F.lit(None).cast("int").alias("driver_id"),
+        *(F.lit(start[f"least_{c}"] if start[f"least_{c}"] == start[f"most_{c}"] else None).cast("int").alias(c) for c in ("vehicle_id", "driver_id")),
         "date",
         F.lit(cfg.fuel_type).alias("type"),
         F.col("cost").cast(dec(18, 2)).alias("cost"),
@@ -609,9 +613,7 @@ def load_modelled_expenses(
 def write_once(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` unless a completed write already exists at ``path``; return the stored table."""
     spark = df.sparkSession
-    if not is_written(spark, path):
-        df.write.mode("errorifexists").parquet(path)
-    return read_written(spark, path, df.schema)
+    return spark.read.schema(df.schema).parquet(snapshots.write_once(spark, path, lambda: df))
 
 
 def route_economics_run(

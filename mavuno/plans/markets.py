@@ -250,7 +250,8 @@ def customer_concentration_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         F.count("id").alias("orders"), F.sum("total_amount").alias("__value")
     )
     tot = per.groupBy("market").agg(F.sum("orders").alias("__mo"), F.sum("__value").alias("__mv"))
-    r = per.join(tot, "market", "inner")
+    # One row a market.
+    r = per.join(F.broadcast(tot), "market", "inner")
     r = _rank_within_market(r, "__value", "value_rank")
     return r.select(
         "market",

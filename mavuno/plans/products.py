@@ -57,17 +57,6 @@ def _remote_lines(t: Tables, cfg: Config) -> DataFrame:
     return market_lines(t, cfg).filter(F.col("market") == cfg.remote_label)
 
 
-def _with_sku(lines: DataFrame, t: Tables, need_category: bool) -> DataFrame:
-    """Attach product name (and category) to lines; lines whose SKU, product (or category) is missing drop."""
-    uv = t.unit_variants.select(F.col("id").alias("uv_id"), F.col("product_id").alias("uv_product"))
-    p = t.products.select(F.col("id").alias("p_id"), F.col("name").alias("product_name"), F.col("category_id").alias("p_cat"))
-    j = lines.join(uv, lines.variant_id == uv.uv_id, "inner").join(p, F.col("uv_product") == F.col("p_id"), "inner")
-    if need_category:
-        c = t.categories.select(F.col("id").alias("c_id"), F.col("name").alias("category"))
-        j = j.join(c, F.col("p_cat") == F.col("c_id"), "inner")
-    return j
-
-
 def _with_sku(lines: DataFrame, t: Tables, need_category: bool) -> DataFrame:
     """Attach product name (and category) to lines; lines whose SKU, product (or category) is missing drop."""
     names = _sku_names(t, need_category).drop("shelf_life_days")

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from mavuno.plans import costs, logistics, markets, products
 from mavuno.plans.base import current_lines
 from mavuno.session import new_run_dir
-from mavuno.sources.snapshots import is_written, read_written
+from mavuno.sources.snapshots import write_once
 from mavuno.sources.tables import Tables
 
 # The published report set, in run order.
@@ -38,10 +38,8 @@ def shared_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Tables:
     reuses a completed write.
     """
     t = Tables(spark, data_dir)
-    path = f"{out_dir.rstrip('/')}/_current_lines"
-    if not is_written(spark, path):
-        current_lines(t).write.mode("errorifexists").parquet(path)
-    return t.with_derived("current_lines", read_written(spark, path, t.order_lines.schema))
+    path = write_once(spark, f"{out_dir.rstrip('/')}/_current_lines", lambda: current_lines(t))
+    return t.with_derived("current_lines", spark.read.schema(t.order_lines.schema).parquet(path))
 
 
 def publish_reports(
@@ -57,10 +55,8 @@ def publish_reports(
     t = shared_tables(spark, data_dir, out_dir)
     done, failures = [], []
     for name, fn in todo.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
         try:
-            if not is_written(spark, path):
-                fn(spark, t).write.mode("errorifexists").parquet(path)
+            path = write_once(spark, f"{out_dir.rstrip('/')}/{name}", lambda fn=fn: fn(spark, t))
             done.append((name, spark.read.parquet(path).count()))
         except Exception as e:  # collected so every other report still runs
             failures.append((name, e))

@@ -7,7 +7,10 @@ never overwrites what is being read: a snapshot path must be new.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_snapshot(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
@@ -21,19 +24,29 @@ def write_snapshot(df: DataFrame, path: str, partitions: int | None = None) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def is_written(spark, path: str) -> bool:
-    """True when a completed Parquet write (its ``_SUCCESS`` marker) exists at ``path``."""
-    from pyspark.errors import AnalysisException
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write completed (they hold ``_SUCCESS``), in order of their names."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
 
-    try:
-        spark.read.text(path.rstrip("/") + "/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True
+def written_at(spark: SparkSession, path: str) -> str | None:
+    """Where the completed write for ``path`` lies: there, or beside it after a stopped attempt."""
+    found = finished(spark, path) or finished(spark, f"{path.rstrip('/')}~*")
+    return found[0] if found else None
 
 
-def read_written(spark, path: str, schema=None) -> DataFrame:
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return r.parquet(path)
+def write_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> str:
+    """Write ``make()`` unless a completed write for ``path`` exists; returns the folder that holds it.
+
+    A folder left by a stopped attempt is not touched: the next attempt writes
+    to ``<path>~<random name>``.
+    """
+    if done := written_at(spark, path):
+        return done
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    taken = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    target = f"{path.rstrip('/')}~{uuid.uuid4().hex[:12]}" if taken else path
+    make().write.mode("errorifexists").parquet(target)
+    return target

@@ -125,8 +125,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+_checked: set[tuple[str, str]] = set()
+
+
+def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Raise ValueError unless the stored table has every declared column with its declared type.
+
+    Only file footers are read, once for each table and session.
+    """
+    path = table_path(data_dir, name)
+    if (key := (spark.sparkContext.applicationId, path)) in _checked:
+        return
+    stored = dict(spark.read.parquet(path).dtypes)
+    for field in SCHEMAS[name]:
+        declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
+        if found != declared:
+            raise ValueError(f"table {name}: column {field.name} is {found}, not {declared}")
+    _checked.add(key)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
+    """Read one table with its declared schema, after comparing it with the stored one."""
+    check_schema(spark, data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

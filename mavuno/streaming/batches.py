@@ -2,9 +2,8 @@
 
 ``foreachBatch`` is at-least-once: after a failure the last batch may run
 again with the same id. Each batch therefore writes to its own folder
-``batch=<id>/attempt=<uuid>``; a write that did not finish leaves no visible
-files (the output committer publishes them at job commit), and a replayed
-batch writes the same rows again. Readers either apply a
+``batch=<id>/attempt=<uuid>``; only folders whose write completed are read, and
+a replayed batch writes the same rows again. Readers either apply a
 "latest version per key" rule, which makes duplicate attempts harmless, or
 take one attempt of the newest batch.
 """
@@ -13,11 +12,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mavuno.sources.snapshots import finished
+
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     """Write one micro-batch's rows under ``root``; returns the folder written."""
@@ -27,20 +26,15 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
 
 
 def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Every row written under ``root`` by any batch (empty when nothing is written yet)."""
+    """Every row of the completed writes under ``root`` by any batch (empty when there is none yet)."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
-    try:
-        return spark.read.schema(full).option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*/attempt=*")
-    except AnalysisException:
-        return spark.createDataFrame([], full)
-
-
-def read_newest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The rows of one complete attempt of the newest batch under ``root`` (a full snapshot per batch)."""
-    log = read_log(spark, root, schema)
-    newest = log.select("batch", "attempt").distinct().agg(F.max(F.struct("batch", "attempt")).alias("m")).first()["m"]
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    return log.filter((F.col("batch") == newest["batch"]) & (F.col("attempt") == newest["attempt"])).select(
-        *schema.fieldNames()
-    )
+    paths = finished(spark, f"{root.rstrip('/')}/batch=*/attempt=*")
+    return spark.read.schema(full).option("basePath", root).parquet(*paths) if paths else spark.createDataFrame([], full)
+
+
+def read_newest(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """One completed attempt of the newest batch under ``root`` (of those before batch ``before``, if given)."""
+    paths = finished(spark, f"{root.rstrip('/')}/batch=*/attempt=*")
+    if before is not None:
+        paths = [p for p in paths if int(p.rsplit("batch=", 1)[1].split("/")[0]) < before]
+    return spark.read.schema(schema).parquet(paths[-1]) if paths else spark.createDataFrame([], schema)

@@ -37,14 +37,17 @@ LINE_SCHEMA = SCHEMAS["order_lines"]
 def stream_source(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files of ``table`` appended to ``source_dir``.
 
-    Files in ``source_dir`` whose names start with the table name and end in
-    ``.parquet`` (``order_lines.parquet``, ``order_lines-000123.parquet``, ...)
-    are picked up as they arrive, read with the table's declared schema.
+    Whatever in ``source_dir`` starts with the table name and ends in
+    ``.parquet`` is picked up as it arrives, read with the table's declared
+    schema: single files (``order_lines.parquet``, ``order_lines-000123.parquet``)
+    and folders of part files alike. Fails if there is none at the start.
     """
-    r = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    source = f"{source_dir.rstrip('/')}/{table}*.parquet"
+    spark.read.schema(SCHEMAS[table]).parquet(source)
+    r = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(source_dir)
+    return r.parquet(source)
 
 
 def _run(writer, checkpoint: str, trigger: dict | None):

@@ -30,10 +30,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mavuno.config import DEFAULT, Config
-from mavuno.functions.numeric import dec, pct, round_half_up
+from mavuno.functions.numeric import dec, pct, round_half_up, wall_micros
 from mavuno.plans.base import costed_line_filter, qualified_orders
 from mavuno.sources.tables import Tables
-from mavuno.streaming.batches import read_log, write_batch
+from mavuno.streaming.batches import read_newest, write_batch
 
 REV, COGS, QTY = T.DecimalType(38, 5), T.DecimalType(38, 2), T.DecimalType(38, 3)
 
@@ -82,7 +82,7 @@ def line_contributions(lines: DataFrame) -> DataFrame:
     counted = F.coalesce(costed_line_filter(), F.lit(False))
     return lines.select(
         "id",
-        F.unix_micros(F.col("updated_at").cast("timestamp_ltz")).alias("ts"),
+        wall_micros("updated_at").alias("ts"),
         "order_id",
         counted.alias("counted"),
         F.when(counted, F.col("selling_price") * F.col("quantity_dispatched")).cast(REV).alias("rev"),
@@ -144,19 +144,6 @@ def line_deltas(stream: DataFrame) -> DataFrame:
     )
 
 
-def read_snapshot_before(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
-    """One complete attempt of the newest snapshot written before ``batch_id`` (all, when None)."""
-    log = read_log(spark, root, SNAPSHOT)
-    if batch_id is not None:
-        log = log.filter(F.col("batch") < batch_id)
-    newest = log.select("batch", "attempt").distinct().agg(F.max(F.struct("batch", "attempt")).alias("m")).first()["m"]
-    if newest is None:
-        return spark.createDataFrame([], SNAPSHOT)
-    return log.filter((F.col("batch") == newest["batch"]) & (F.col("attempt") == newest["attempt"])).select(
-        *SNAPSHOT.fieldNames()
-    )
-
-
 def fold_deltas(prev: DataFrame, deltas: DataFrame, orders: DataFrame) -> DataFrame:
     """The next snapshot: ``prev`` with one batch of line deltas applied.
 
@@ -232,7 +219,7 @@ def maintain_market_margin(
 
     def fold(deltas: DataFrame, batch_id: int) -> None:
         orders = qualified_orders(Tables(spark, lookup_dir), cfg).select("id", "market")
-        write_batch(fold_deltas(read_snapshot_before(spark, root, batch_id), deltas, orders), root, batch_id)
+        write_batch(fold_deltas(read_newest(spark, root, SNAPSHOT, batch_id), deltas, orders), root, batch_id)
 
     deltas = line_deltas(stream_source(spark, source_dir, "order_lines", max_files_per_trigger))
     return _run(deltas.writeStream.outputMode("update").foreachBatch(fold), f"{state_dir}/checkpoint", trigger)
@@ -240,4 +227,4 @@ def maintain_market_margin(
 
 def read_market_margin(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current per-market figures maintained under ``state_dir``."""
-    return figures_from(read_snapshot_before(spark, f"{state_dir}/snapshots"))
+    return figures_from(read_newest(spark, f"{state_dir}/snapshots", SNAPSHOT))

@@ -116,10 +116,11 @@ def test_registered_stream_jobs_match_batch(spark, sf001):
 def test_fold_deltas_moves_order_count_across_zero(spark):
     from decimal import Decimal as D
 
-    from mavuno.streaming.margin import DELTA, fold_deltas, figures_from, read_snapshot_before
+    from mavuno.streaming.batches import read_newest
+    from mavuno.streaming.margin import DELTA, fold_deltas, SNAPSHOT, figures_from
 
     orders = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B")], "id long, market string")
-    empty = read_snapshot_before(spark, "/nonexistent-snapshots")
+    empty = read_newest(spark, "/nonexistent-snapshots", SNAPSHOT)
     first = spark.createDataFrame([
         (1, 1, D("10.00000"), 1, D("6.00"), D("0.500"), 1, D("2.000")),
         (1, 1, D("5.00000"), 1, D("1.00"), None, 0, D("1.000")),  # no rejected quantity recorded
