@@ -5,9 +5,12 @@ is exploded into its substrings of at most the longest piece's length, these are
 joined to the piece table, and what was found is grouped by word: the lattice of
 all its segmentations. A fold then walks it. The vocabulary is a byte-pair one,
 whose segmentation is not the best-scored path but the result of merging
-neighbours in order of rank; so each step of the fold takes the best-ranked edge
-that spans just two of the current segments. Words are encoded once for the
-whole corpus and joined back to their places in the documents.
+neighbours in order of rank; so the fold takes the edges by rank and merges where
+one spans just two of the current segments.
+
+Words are encoded once for the whole corpus. Those that make up at least one in
+``COMMON`` of all words are at most ``COMMON`` in number and go to every task;
+only the others are joined to their places in the documents.
 
 Defined cases: a null or empty text has no ids. Characters without a piece are
 spelled in byte pieces. Words of more than ``LONG`` characters go to the library
@@ -17,19 +20,26 @@ without an id each get a result of their own.
 
 from __future__ import annotations
 
+import re
+from array import array
+from collections import Counter
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mavuno.llm.groups import cut_lineage
+from mavuno.llm import words as W
+from mavuno.session import new_run_dir
 
 SPACE = "▁"
 LONG = 48
+COMMON = 1 << 21
+LETTERS = re.escape("".join(c for c in map(chr, range(0x10000)) if c.isalpha()))
 #: Letters, or other characters, with the spaces before them; or spaces at the end.
-WORD = rf"{SPACE}*\p{{L}}+|{SPACE}*[^\p{{L}}{SPACE}]+|{SPACE}+"
+WORD = re.compile(f"{SPACE}*[{LETTERS}]+|{SPACE}*[^{LETTERS}{SPACE}]+|{SPACE}+")
 
 
 @lru_cache(maxsize=2)
@@ -38,105 +48,172 @@ def processor(model: str) -> sentencepiece.SentencePieceProcessor:
 
 
 def piece_table(spark: SparkSession, model: str) -> DataFrame:
-    """(piece, id, score) of the ordinary pieces; its size is the vocabulary's."""
+    """(key, known, id, rank, late) of the ordinary pieces; its size is the vocabulary's.
+
+    ``late`` marks pieces with a part of a later rank: they may be merged out of order.
+    """
     p = processor(model)
-    rows = [(p.id_to_piece(i), i, p.get_score(i)) for i in range(len(p)) if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i))]
-    for piece, _, _ in rows:
-        kinds = [c.isalpha() for c in piece.lstrip(SPACE)]
-        if SPACE in piece.lstrip(SPACE) or len(set(kinds)) > 1:
+    rank = {p.id_to_piece(i): -p.get_score(i) for i in range(len(p)) if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i))}
+    for piece in rank:
+        if len(WORD.findall(piece)) != 1:
             raise ValueError(f"{piece!r} reaches across words: texts can't be encoded word by word")
-    return spark.createDataFrame(rows, "piece string, id int, score double")
+
+    def late(piece: str) -> bool:
+        of = lambda part: rank.get(part) if len(part) > 1 else float("-inf")
+        parts = [(of(piece[:k]), of(piece[k:])) for k in range(1, len(piece))]
+        return any(None not in both and max(both) > rank[piece] for both in parts)
+
+    rows = [(piece, p.piece_to_id(piece), r, late(piece)) for piece, r in rank.items()]
+    return spark.createDataFrame(rows, "known string, id int, rank double, late boolean").withColumn("key", F.xxhash64("known"))
 
 
-def words_of(text: Column) -> Column:
+def words_of(text: str | None) -> list[str]:
     """The words of a text in order, in the model's spelling."""
-    spelled = F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))
-    return F.when(F.length(text) > 0, F.regexp_extract_all(spelled, F.lit(WORD), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
 def encode_words(words: DataFrame, model: str) -> DataFrame:
-    """(word, ids) for the distinct strings of the column ``word``."""
+    """(word, n, ids) for ``words``: distinct strings of at most ``LONG`` characters, each with any number."""
     pieces = piece_table(words.sparkSession, model)
     first_byte = processor(model).piece_to_id("<0x00>")
     longest = max(len(processor(model).id_to_piece(i)) for i in range(len(processor(model))))
     size = F.length("word")
-    short = words.filter(size <= LONG)
-    starts = short.select("word", F.explode(F.sequence(F.lit(1), size)).alias("s"))
-    ends = starts.select("word", "s", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("s") + 1))).alias("n"))
-    substrings = ends.select("word", "s", "n", F.substring("word", F.col("s"), F.col("n")).alias("piece"))
+    starts = words.select("word", "n", F.explode(F.sequence(F.lit(1), size)).alias("s"))
+    ends = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("s") + 1))).alias("len"))
+    substrings = ends.withColumn("piece", F.substring("word", F.col("s"), F.col("len"))).withColumn("key", F.xxhash64("piece"))
+    # The piece table is as large as the vocabulary, not the corpus. Single characters stay without a piece too.
+    met = substrings.join(F.broadcast(pieces), "key", "left").withColumn("id", F.when(F.col("piece") == F.col("known"), F.col("id")))
     # Cuts between characters are bits of a long: an edge has one at each end and may have others within.
     bit = lambda at: F.expr(f"shiftleft(1L, {at})")
     edge = F.struct(
-        (-F.col("score")).alias("rank"),
+        "rank",
         "s",
-        (F.col("s") + F.col("n")).alias("e"),
         "id",
-        (bit("s") + bit("s + n")).alias("ends"),
-        (bit("s + n") - 2 * bit("s")).alias("within"),
+        "late",
+        (bit("s") + bit("s + len")).alias("ends"),
+        (bit("s + len") - 2 * bit("s")).alias("within"),
     )
-    # The piece table is as large as the vocabulary, not the corpus. Single characters keep words without pieces.
-    found = substrings.join(F.broadcast(pieces), "piece", "left").filter("id is not null or n = 1")
-    lattice = found.groupBy("word").agg(F.array_sort(F.collect_list(F.when(F.col("id").isNotNull(), edge))).alias("edges"))
+    lattice = met.filter("id is not null or len = 1").groupBy("word", "n").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    every_cut = F.expr("shiftleft(1L, length(word) + 2) - 2L")
+    bound = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)
+    merged = lambda cuts, e: cuts.bitwiseAND(F.bitwise_not(e["within"]))
+    open_ends = lambda cuts, e: cuts.bitwiseAND(e["ends"]) == e["ends"]
+    cuts_within = lambda cuts, e: F.bit_count(cuts.bitwiseAND(e["within"]))
 
-    def segmented(edges: Column) -> Column:
-        """Where the segments of a word begin and end; the arrays are bound once, not worked out at each step."""
+    def once(cuts: Column, e: Column) -> Column:
+        """Take each edge at its rank; bit 0 tells that a late one was passed over which may yet be merged."""
+        inner = cuts_within(cuts, e)
+        return F.when(
+            open_ends(cuts, e), F.when(inner == 1, merged(cuts, e)).when(e["late"] & (inner > 1), cuts.bitwiseOR(F.lit(1))).otherwise(cuts)
+        ).otherwise(cuts)
+
+    def step_by_step(edges: Column) -> Column:
+        """At each step, look for the best edge among all."""
 
         def merge(cuts: Column, longer: Column) -> Column:
-            spans_two = lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["within"])) == 1)
-            best = F.slice(F.filter(longer, spans_two), 1, 1)
-            return F.aggregate(best, cuts, lambda now, e: now.bitwiseAND(F.bitwise_not(e["within"])))
+            best = F.slice(F.filter(longer, lambda e: open_ends(cuts, e) & (cuts_within(cuts, e) == 1)), 1, 1)
+            return F.aggregate(best, cuts, merged)
 
-        longer = F.filter(edges, lambda e: e["e"] > e["s"] + 1)
+        longer = F.filter(edges, lambda e: e["within"] != 0)
         steps = lambda found: F.array_repeat(found, F.least(F.length("word") - 1, F.size(found)))
-        places = lambda cuts: F.filter(F.sequence(F.lit(1), F.length("word") + 1), lambda at: F.getbit(cuts, at) == 1)
-        every_cut = F.expr("shiftleft(1L, length(word) + 2) - 2L")
-        return F.element_at(F.transform(F.array(longer), lambda found: F.aggregate(steps(found), every_cut, merge, places)), 1)
+        return bound(longer, lambda found: F.aggregate(steps(found), every_cut, merge))
 
     def spelled_out(edges: Column, cuts: Column) -> Column:
-        segments = F.slice(cuts, F.lit(1), F.size(cuts) - 1)
-        return F.flatten(F.transform(segments, lambda start, place: ids_at(edges, start, F.get(cuts, place + 1))))
+        taken = F.filter(edges, lambda e: cuts.bitwiseAND(e["ends"].bitwiseOR(e["within"])) == e["ends"])
+        in_order = F.array_sort(F.transform(taken, lambda e: F.struct(e["s"].alias("s"), e["id"].alias("id"))))
+        return F.flatten(F.transform(in_order, lambda e: F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(in_bytes(e["s"]))))
 
-    def ids_at(edges: Column, start: Column, end: Column) -> Column:
-        known = F.transform(F.filter(edges, lambda e: (e["s"] == start) & (e["e"] == end)), lambda e: F.array(e["id"]))
-        spelled = F.hex(F.encode(F.substring(F.col("word"), start, end - start), "UTF-8"))
+    def in_bytes(at: Column) -> Column:
+        spelled = F.hex(F.encode(F.substring(F.col("word"), at, F.lit(1)), "UTF-8"))
         byte = lambda i: F.conv(F.substring(spelled, 2 * i - 1, F.lit(2)), 16, 10).cast("int") + first_byte
-        return F.coalesce(F.get(known, F.lit(0)), F.transform(F.sequence(F.lit(1), (F.length(spelled) / 2).cast("int")), byte))
+        return F.transform(F.sequence(F.lit(1), (F.length(spelled) / 2).cast("int")), byte)
+
+    def segmented(edges: Column) -> Column:
+        return bound(F.aggregate(edges, every_cut, once), lambda cuts: F.when(F.getbit(cuts, F.lit(0)) == 0, cuts).otherwise(step_by_step(edges)))
 
-    bound = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)
     ids = bound(F.col("edges"), lambda edges: bound(segmented(edges), lambda cuts: spelled_out(edges, cuts)))
-    encoded = lattice.select("word", ids.alias("ids"))
+    return lattice.select("word", "n", ids.alias("ids"))
 
-    def whole(long_words: pa.Array) -> pa.Array:
-        # The library puts a space of its own before the text; a leading letter keeps it apart from the word.
-        p = processor(model)
-        head = len(p.encode("\n"))
-        return pa.array([p.encode("\n" + w.as_py().replace(SPACE, " "))[head:] for w in long_words], pa.list_(pa.int32()))
 
-    whole.__annotations__ = {"long_words": pa.Array, "return": pa.Array}
-    return encoded.unionByName(words.filter(size > LONG).select("word", F.arrow_udf(whole, "array<int>")("word").alias("ids")))
+def encode_long(word: str, model: str) -> list[int]:
+    # The library puts a space of its own before the text; a line break keeps it apart from the word.
+    p = processor(model)
+    return p.encode("\n" + word.replace(SPACE, " "))[len(p.encode("\n")) :]
 
 
-def encode(docs: DataFrame, model: str) -> DataFrame:
-    """(doc_id, ids) of every document."""
-    split = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_of(F.col("text")).alias("words"))
-    placed = split.select("row", F.posexplode("words").alias("place", "word")).groupBy("row", "word").agg(F.collect_list("place").alias("places"))
+def count_words(docs: DataFrame, held: int = 300_000) -> DataFrame:
+    """(word, n) for every distinct word of at most ``LONG`` characters; a task adds up ``held`` words before it passes them on."""
+
+    def counted(batches):
+        n: Counter[str] = Counter()
+        batch_of = lambda: pa.RecordBatch.from_pydict({"word": pa.array(n.keys(), pa.string()), "n": pa.array(n.values(), pa.int64())})
+        for batch in batches:
+            for text in chain.from_iterable(part.to_pylist() for part in W.slices(batch.column("text"))):
+                n.update(w for w in words_of(text) if len(w) <= LONG)
+                if len(n) > held:
+                    yield batch_of()
+                    n.clear()
+        yield batch_of()
+
     # Few bytes but much work: a fixed number of parts keeps adaptive execution from joining them.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = encode_words(split.select(F.explode("words").alias("word")).distinct().repartition(parts, "word"), model)
-    found = placed.join(cut_lineage(words), "word").groupBy("row").agg(F.collect_list(F.struct("places", "ids")).alias("found"))
-    spots = F.flatten(F.transform("found", lambda f: F.transform(f["places"], lambda p: F.struct(p.alias("place"), f["ids"].alias("ids")))))
-    ids = F.flatten(F.transform(F.array_sort(spots), lambda s: s["ids"]))
-    every = split.select("row", "doc_id")
-    return every.join(found.select("row", ids.alias("ids")), "row", "left").select(
-        "doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")
-    )
+    return docs.select("text").mapInArrow(counted, "word string, n long").repartition(parts, "word").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def encode(docs: DataFrame, model: str, common_words: int = COMMON) -> DataFrame:
+    """(doc_id, ids) of every document; at most ``common_words`` encoded words go to every task."""
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "encoded_words")
+    encode_words(count_words(docs), model).write.parquet(path)
+    encoded = spark.read.parquet(path)
+    least = (encoded.agg(F.sum("n")).first()[0] or 0) / common_words
+    table = encoded.filter(F.col("n") >= least).select("word", "ids").toArrow()
+    common = spark.sparkContext.broadcast(dict(zip(table["word"].to_pylist(), table["ids"].to_pylist())))
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def others(batches):
+        known = common.value
+        for batch in batches:
+            at = 0
+            for texts in W.slices(batch.column("text")):
+                rare = [[w for w in words_of(text) if w not in known and len(w) <= LONG] for text in texts.to_pylist()]
+                owner = pa.array([at + i for i, found in enumerate(rare) for _ in found], pa.int64())
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": batch.column("doc_id").take(owner),
+                        "print": batch.column("print").take(owner),
+                        "nth": pa.array([k for found in rare for k in range(len(found))], pa.int32()),
+                        "word": pa.array(list(chain.from_iterable(rare)), pa.string()),
+                    }
+                )
+                at += len(texts)
+
+    def joined(texts: pa.Array, rare: pa.Array) -> pa.Array:
+        known, ids = common.value, []
+        for text, found in zip(texts, rare):
+            rest = iter(found.as_py() or [])
+            of_words = (known.get(w) or (next(rest) if len(w) <= LONG else encode_long(w, model)) for w in words_of(text.as_py()))
+            ids.append(pa.array(array("i", chain.from_iterable(of_words)), pa.int32()))
+        ends = pa.array([0, *accumulate(map(len, ids))], pa.int32())
+        return pa.ListArray.from_arrays(ends, pa.concat_arrays(ids) if ids else pa.array([], pa.int32()))
+
+    joined.__annotations__ = {"texts": pa.Array, "rare": pa.Array, "return": pa.Array}
+    # Equal rows have equal words, so the id and a hash of the text name a row well enough.
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("print"), "text")
+    placed = keyed.mapInArrow(others, f"doc_id {id_type}, print long, nth int, word string").join(encoded.filter(F.col("n") < least), "word")
+    in_order = F.array_sort(F.collect_set(F.struct("nth", "ids")))
+    found = placed.groupBy(F.col("doc_id").alias("of"), F.col("print").alias("of_print")).agg(F.transform(in_order, lambda x: x["ids"]).alias("rare"))
+    same = keyed["doc_id"].eqNullSafe(found["of"]) & (keyed["print"] == found["of_print"])
+    return keyed.join(found, same, "left").select("doc_id", F.arrow_udf(joined, "array<int>")("text", "rare").alias("ids"))
 
 
 def decode(ids: Column, model: str) -> Column:
     """The text of each array of ids."""
 
     def texts(batch: pa.Array) -> pa.Array:
-        return pa.array(processor(model).decode(batch.to_pylist()) if len(batch) else [], pa.string())
+        # One at a time: as Python numbers, ids take many times their size.
+        return pa.array([None if ids.as_py() is None else processor(model).decode(ids.as_py()) for ids in batch], pa.string())
 
     texts.__annotations__ = {"batch": pa.Array, "return": pa.Array}
     return F.arrow_udf(texts, "string")(ids)
