@@ -40,27 +40,18 @@ RELATIONS = [
 def referential_gaps_from(t: Tables) -> DataFrame:
     parts = []
     for child, col, parent, key in RELATIONS:
-        name = f"{child}.{col}"
-        c = getattr(t, child).select(F.col(col).alias("__k"))
-        p = getattr(t, parent).select(F.col(key).alias("__p"))
-        totals = c.agg(
-            F.count(F.lit(1)).alias("child_rows"), F.count_if(F.col("__k").isNull()).alias("null_rows")
-        ).select(F.lit(name).alias("relation"), "child_rows", "null_rows", F.lit(0).cast("bigint").alias("orphan_rows"))
-        # An anti join never multiplies rows, whatever the parent's key quality.
-        orphans = (
-            c.filter(F.col("__k").isNotNull())
-            .join(p, F.col("__k") == F.col("__p"), "left_anti")
-            .agg(F.count(F.lit(1)).alias("orphan_rows"))
-            .select(F.lit(name).alias("relation"), F.lit(0).cast("bigint").alias("child_rows"),
-                    F.lit(0).cast("bigint").alias("null_rows"), "orphan_rows")
+        # One row per referenced key before the join; distinct parent keys never multiply rows.
+        refs = getattr(t, child).groupBy(F.col(col).alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+        known = getattr(t, parent).select(F.col(key).alias("__p")).distinct()
+        rows_if = lambda test: F.coalesce(F.sum(F.when(test, F.col("__n"))), F.lit(0)).cast("bigint")
+        parts.append(
+            refs.join(known, F.col("__k") == F.col("__p"), "left").agg(
+                rows_if(F.lit(True)).alias("child_rows"),
+                rows_if(F.col("__k").isNull()).alias("null_rows"),
+                rows_if(F.col("__k").isNotNull() & F.col("__p").isNull()).alias("orphan_rows"),
+            ).select(F.lit(f"{child}.{col}").alias("relation"), "child_rows", "null_rows", "orphan_rows")
         )
-        parts += [totals, orphans]
-    allp = reduce(DataFrame.unionByName, parts)
-    return allp.groupBy("relation").agg(
-        F.sum("child_rows").cast("bigint").alias("child_rows"),
-        F.sum("null_rows").cast("bigint").alias("null_rows"),
-        F.sum("orphan_rows").cast("bigint").alias("orphan_rows"),
-    )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def referential_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -341,16 +341,21 @@ def _in_period(c: str, cfg: Config) -> Column:
     return (F.col(c) >= F.lit(cfg.period_start)) & (F.col(c) <= F.lit(cfg.period_end))
 
 
-def trip_costs_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+def _costed_trips(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    """Each trip of the period with its cost components, their sum and the revenue it carried."""
     d = dispatch_days(t, cfg).filter(_in_period("dispatch_date", cfg))
     tt = F.when(F.col("any_north"), "combined").otherwise("south_only")
-    d = d.select("dispatch_date", tt.alias("trip_type"), F.col("orders_dispatched").alias("orders"))
+    d = d.select("dispatch_date", tt.alias("trip_type"), F.col("orders_dispatched").alias("orders"), F.col("batch_revenue").alias("revenue"))
     comps = [_rate(cfg, F.col("trip_type"), c).alias(c) for c in RATE_COMPONENTS]
-    d = d.select("dispatch_date", "trip_type", "orders", *comps)
+    d = d.select("dispatch_date", "trip_type", "orders", "revenue", *comps)
     total = sum((F.col(c) for c in RATE_COMPONENTS[1:]), F.col(RATE_COMPONENTS[0]))
     return d.withColumn("trip_cost", total.cast(dec(18, 2)))
 
 
+def trip_costs_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    return _costed_trips(t, cfg).drop("revenue")
+
+
 def trip_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelled cost of each remote dispatch trip in the period, from fixed per-trip rates."""
     return trip_costs_from(Tables.of(spark, data_dir)).orderBy("dispatch_date")
@@ -446,16 +451,8 @@ def break_even(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_contribution_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     """Per trip: revenue, cost and contribution at the remote market's margin (kept as ``margin_pct``)."""
-    trips = trip_costs_from(t, cfg)
-    rev = dispatch_batches_from(t, cfg).select(
-        F.col("dispatch_date").alias("b_date"), F.col("batch_revenue").alias("revenue")
-    )
     mg = remote_margin(t, cfg)
-    j = (
-        trips.join(rev, trips.dispatch_date == rev.b_date, "inner")
-        .withColumn("m_key", F.lit(cfg.remote_label))
-        .join(mg, F.col("m_key") == mg.m_market, "left")
-    )
+    j = _costed_trips(t, cfg).withColumn("m_key", F.lit(cfg.remote_label)).join(mg, F.col("m_key") == mg.m_market, "left")
     # contribution = revenue x margin / 100 - trip_cost; ``scaled`` is 100 x contribution, exact.
     scaled = F.col("revenue") * F.col("margin_pct") - F.col("trip_cost") * 100
     return j.select(
