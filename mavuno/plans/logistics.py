@@ -430,6 +430,11 @@ def break_even_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     rows = margin.select("margin_pct", F.explode(F.array(*types)).alias("r")).select(
         "r.trip_type", "r.trip_cost", "margin_pct"
     )
+    return with_break_even(rows, cfg)
+
+
+def with_break_even(rows: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Order values that cover ``trip_cost`` at ``margin_pct``, bare and with the buffer; null without a positive margin."""
     ok = F.col("margin_pct") > 0
     tc, mp = F.col("trip_cost"), F.col("margin_pct")
     buffered = F.lit(str(100 + cfg.break_even_buffer_pct)).cast(dec(10, 4))

@@ -43,13 +43,13 @@ def test_matches_reference(spark, request, folder, fn, ref):
     assert diff_rows(df.collect(), expected) == ""
 
 
-def test_break_even_published_example():
+def test_break_even_of_known_costs(spark):
     # 27,500 at a 40.96% margin: 67,139 to break even, 70,800 with the 5.5% buffer.
-    import decimal
-
-    tc, m = decimal.Decimal(27500), decimal.Decimal("40.96")
-    assert round(tc * 100 / m) == 67139
-    assert round(tc * decimal.Decimal("105.5") / (m * 100)) * 100 == 70800
+    rows = spark.sql(
+        "select * from values ('a', 27500.00BD, 40.96BD), ('b', 27500.00BD, 0.00BD), ('c', 27500.00BD, null) t(trip_type, trip_cost, margin_pct)"
+    ).selectExpr("trip_type", "cast(trip_cost as decimal(18,2)) trip_cost", "cast(margin_pct as decimal(38,2)) margin_pct")
+    found = {r.trip_type: (r.break_even_value, r.minimum_order_value) for r in L.with_break_even(rows).collect()}
+    assert found == {"a": (67139, 70800), "b": (None, None), "c": (None, None)}
 
 
 def _hav(a, b, r=6371.0):
