@@ -213,7 +213,8 @@ def decode(ids: Column, model: str) -> Column:
 
     def texts(batch: pa.Array) -> pa.Array:
         # One at a time: as Python numbers, ids take many times their size.
-        return pa.array([None if ids.as_py() is None else processor(model).decode(ids.as_py()) for ids in batch], pa.string())
+        plain = lambda ids: processor(model).decode(ids.values.to_numpy().tolist())
+        return pa.array([plain(ids) if ids.is_valid else None for ids in batch], pa.string())
 
     texts.__annotations__ = {"batch": pa.Array, "return": pa.Array}
     return F.arrow_udf(texts, "string")(ids)
