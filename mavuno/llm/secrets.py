@@ -104,9 +104,11 @@ def length_range(value: Column) -> Column:
 def randomness_bars(docs: DataFrame, false_share: float = 0.05, least: float = 0.01) -> dict[int, float]:
     """For each length range the smallest p-value that passes, from all key-like strings of the corpus.
 
-    Only a histogram of ``BINS`` counts for each range reaches the driver.
+    Each string counts once, however often it stands in the corpus: copies would
+    bend the spread of the p-values. Only a histogram of ``BINS`` counts for each
+    range reaches the driver.
     """
-    found = docs.select(F.explode(matches(docs["text"], KEY_LIKE)).alias("m")).select(F.col("m.value").alias("value"))
+    found = docs.select(F.explode(matches(docs["text"], KEY_LIKE)).alias("m")).select(F.col("m.value").alias("value")).distinct()
     tested = found.select(length_range(F.col("value")).alias("range"), F.floor(randomness(F.col("value")) * (BINS - 1e-6)).cast("int").alias("bin"))
     counts: dict[int, list[int]] = {}
     for row in tested.groupBy("range", "bin").count().collect():
