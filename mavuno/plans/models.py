@@ -28,14 +28,18 @@ NUMERIC_FEATURES = [
 CUSTOMER_PRIOR = 20.0
 
 
-def order_features(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
-    """One row per qualified order with model features, the label and a stable holdout flag."""
+def order_features(t: Tables, cfg: Config = DEFAULT, hold_out: bool = True) -> DataFrame:
+    """One row per qualified order with model features, the label and a stable holdout flag.
+
+    Hold out to measure accuracy; without ``hold_out`` every assessed order
+    counts in the customer rates and in the model, as scoring needs.
+    """
     q = qualified_orders_wide(t, cfg)
     ln = current_lines(t).filter(live("deleted_at")).groupBy(F.col("order_id").alias("l_order")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity_dispatched").cast("double").alias("qty")
     )
     j = q.join(ln, q.id == ln.l_order, "left")
-    holdout = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
+    holdout = F.pmod(F.xxhash64("id"), F.lit(5)) == 0 if hold_out else F.lit(False)
     j = j.withColumn("holdout", holdout)
     j = _with_customer_rate(j)
     return j.select(
@@ -109,7 +113,7 @@ def on_time_holdout(features: DataFrame, model) -> DataFrame:
 
 
 def on_time_risk_model_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
-    feats = order_features(t, cfg)
+    feats = order_features(t, cfg, hold_out=False)
     model = fit_on_time_model(feats)
     todo = feats.filter(F.col("on_time_delivery").isNull())
     scored = _prob_on_time(model.transform(todo))

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,26 @@ def test_on_time_model_beats_chance_on_holdout(spark, sf001):
     assert scored.filter((F.col("on_time_probability") < 0) | (F.col("on_time_probability") > 1)).count() == 0
 
 
+def test_on_time_scores_learn_from_every_assessed_order(spark, sf001):
+    t = Tables(spark, sf001)
+    assessed = Counter(r["company_id"] for r in qualified_orders(t).filter(F.col("on_time_delivery").isNotNull()).select("company_id").collect())
+    customer = {r["id"]: r["company_id"] for r in qualified_orders(t).select("id", "company_id").collect()}
+    feats = models.order_features(t, hold_out=False).filter(F.col("on_time_delivery").isNull())
+    for r in feats.select("order_id", "customer_assessed").collect():
+        assert math.expm1(r["customer_assessed"]) == pytest.approx(assessed[customer[r["order_id"]]])
+
+    # Turning the assessments of the orders that measure accuracy must move the scores.
+    measured = models.order_features(t).filter("holdout").select(F.col("order_id").alias("id"), F.lit(True).alias("turn"))
+    label = F.col("on_time_delivery")
+    turned = t.order_headers.join(measured, "id", "left").withColumn("on_time_delivery", F.when(F.col("turn"), ~label).otherwise(label))
+    before, after = (
+        {r["order_id"]: r["on_time_probability"] for r in models.on_time_risk_model_from(x).collect()}
+        for x in (t, t.with_table("order_headers", turned.drop("turn")))
+    )
+    assert before.keys() == after.keys()
+    assert max(abs(before[k] - after[k]) for k in before) > 0.01
+
+
 def test_demand_forecast_against_brute_force(spark, sf0001):
     t = Tables(spark, sf0001)
     grid = models.monthly_demand(t).collect()
