@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mavuno.llm import chat, embeddings, licenses, packing, pieces, quality, secrets, simhash, warc
+from mavuno.llm import chat, embeddings, licenses, packing, personal, pieces, quality, search, secrets, simhash, warc, whitening
 from mavuno.llm import token_counts as counts
 from mavuno.session import new_run_dir
 
@@ -121,3 +121,27 @@ def encoded_documents(spark: SparkSession, folder: str, model: str | None = None
     encoded = pieces.encode(table(spark, folder, "documents"), model)
     decoded = F.length(pieces.decode(F.col("ids"), model)).cast("long")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), decoded.alias("n_decoded"), "ids")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight strongest components of all, whitened; entries are taken in steps of 1/1024."""
+    rows = table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    steps = F.transform("embedding", lambda x: F.floor(1024 * x).cast("long") + 100_000)
+    return whitening.whiten(rows.filter(finite).select("vec_id", steps.alias("vector")), "vector")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), top=10)
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: how much of each form, and where it stands."""
+    docs = table(spark, folder, "documents")
+    found = docs.select("doc_id", personal.personal_spans(docs["text"], personal.fit_tagger()).alias("spans"))
+    of_kind = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}")
+    by_form = personal.span_text(F.filter("spans", lambda s: s["kind"].isin(*personal.FORMS)))
+    return found.select(
+        "doc_id", *map(of_kind, personal.FORMS), F.sha2(by_form, 256).alias("base_sha256"), personal.span_text(F.col("spans")).alias("spans")
+    )
