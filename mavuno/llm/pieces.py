@@ -8,9 +8,9 @@ whose segmentation is not the best-scored path but the result of merging
 neighbours in order of rank; so the fold takes the edges by rank and merges where
 one spans just two of the current segments.
 
-Words are encoded once for the whole corpus. Those that make up at least one in
-``COMMON`` of all words are at most ``COMMON`` in number and go to every task;
-only the others are joined to their places in the documents.
+Words are encoded once for the whole corpus. The ``COMMON`` most frequent ones go
+to every task, in flat arrays; only the others are joined to their places in the
+documents.
 
 Defined cases: a null or empty text has no ids. Characters without a piece are
 spelled in byte pieces. Words of more than ``LONG`` characters go to the library
@@ -21,13 +21,16 @@ without an id each get a result of their own.
 from __future__ import annotations
 
 import re
-from array import array
 from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +39,9 @@ from mavuno.session import new_run_dir
 
 SPACE = "▁"
 LONG = 48
-COMMON = 1 << 21
+COMMON = 1 << 22
+#: Bytes of text taken at once; their words take many times as much.
+SLICE = 1 << 20
 LETTERS = re.escape("".join(c for c in map(chr, range(0x10000)) if c.isalpha()))
 #: Letters, or other characters, with the spaces before them; or spaces at the end.
 WORD = re.compile(f"{SPACE}*[{LETTERS}]+|{SPACE}*[^{LETTERS}{SPACE}]+|{SPACE}+")
@@ -148,64 +153,130 @@ def count_words(docs: DataFrame, held: int = 300_000) -> DataFrame:
         n: Counter[str] = Counter()
         batch_of = lambda: pa.RecordBatch.from_pydict({"word": pa.array(n.keys(), pa.string()), "n": pa.array(n.values(), pa.int64())})
         for batch in batches:
-            for text in chain.from_iterable(part.to_pylist() for part in W.slices(batch.column("text"))):
+            for text in chain.from_iterable(part.to_pylist() for part in W.slices(batch.column("text"), SLICE)):
                 n.update(w for w in words_of(text) if len(w) <= LONG)
                 if len(n) > held:
                     yield batch_of()
                     n.clear()
         yield batch_of()
+        n.clear()
+        pa.default_memory_pool().release_unused()
 
     # Few bytes but much work: a fixed number of parts keeps adaptive execution from joining them.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return docs.select("text").mapInArrow(counted, "word string, n long").repartition(parts, "word").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+@dataclass(frozen=True)
+class WordIds:
+    """The ids of many words by the words' hash, in three flat arrays of small numbers: about 20 bytes a word."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ids: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> WordIds:
+        """From columns hash and ids."""
+        order = np.argsort(table["hash"].to_numpy())
+        ids = table["ids"].combine_chunks().take(pa.array(order))
+        size = pc.list_value_length(ids).to_numpy(zero_copy_only=False) if len(ids) else np.zeros(0, np.int64)
+        flat = ids.flatten().to_numpy(zero_copy_only=False)
+        small = lambda values: values.astype(np.min_scalar_type(int(values.max(initial=0))))
+        return cls(table["hash"].to_numpy()[order], small(np.append(0, np.cumsum(size))), small(flat))
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """The place of each word, or -1."""
+        hashed = np.array([xxhash.xxh64_intdigest(w, 42) for w in words.to_pylist()], np.uint64).view(np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashed), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashed, at, -1) if len(self.hashes) else np.full(len(words), -1)
+
+
+def least_count(encoded: DataFrame, most: int) -> int:
+    """The lowest count that at most ``most`` words reach."""
+    least, words = 1, encoded.count()
+    if words > most:
+        # Few words share a high count; each bin of counts below 2 ** 20 is exact.
+        bins = encoded.groupBy(F.least("n", F.lit(1 << 20)).alias("n")).agg(F.count("*").alias("words")).orderBy("n").collect()
+        for found in bins:
+            if words <= most:
+                break
+            words, least = words - found.words, found.n + 1
+    return least
+
+
 def encode(docs: DataFrame, model: str, common_words: int = COMMON) -> DataFrame:
     """(doc_id, ids) of every document; at most ``common_words`` encoded words go to every task."""
     spark = docs.sparkSession
     path = new_run_dir(spark, "encoded_words")
     encode_words(count_words(docs), model).write.parquet(path)
     encoded = spark.read.parquet(path)
-    least = (encoded.agg(F.sum("n")).first()[0] or 0) / common_words
-    table = encoded.filter(F.col("n") >= least).select("word", "ids").toArrow()
-    common = spark.sparkContext.broadcast(dict(zip(table["word"].to_pylist(), table["ids"].to_pylist())))
+    least = least_count(encoded, common_words)
+    common = spark.sparkContext.broadcast(WordIds.of(encoded.filter(F.col("n") >= least).select(F.xxhash64("word").alias("hash"), "ids").toArrow()))
+
+    def looked_up(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+        """The number of words of each text; the number of each word, the distinct words and their places."""
+        found = [words_of(text) for text in texts.to_pylist()]
+        codes, distinct = W.numbered(pa.array(chain.from_iterable(found), pa.string()))
+        return np.array([len(f) for f in found], np.int64), codes, distinct, common.value.places(distinct)
+
+    def joined(texts: pa.Array, rare: pa.Array | None = None) -> pa.Array:
+        known, parts, at = common.value, [], 0
+        for part in W.slices(texts, SLICE):
+            words, codes, distinct, place = looked_up(part)
+            is_long = pc.greater(pc.utf8_length(distinct), LONG).to_numpy(zero_copy_only=False)
+            # Ids come from the common words, or from those of long words and of the rare ones of these texts in order.
+            more, start_of = [np.zeros(0, np.int32)], known.starts[place].astype(np.int64)
+            size_of = known.starts[place + 1] - start_of
+            for word in np.flatnonzero(is_long):
+                more.append(np.array(encode_long(distinct[int(word)].as_py(), model), np.int32))
+                start_of[word], size_of[word] = sum(map(len, more[:-1])), len(more[-1])
+            starts, size, other = start_of[codes], size_of[codes], (place < 0)[codes]
+            if rare is not None and (missing := np.flatnonzero(((place < 0) & ~is_long)[codes])).size:
+                lists = rare.slice(at, len(part)).flatten()
+                size[missing] = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+                starts[missing] = sum(map(len, more)) + np.cumsum(size[missing]) - size[missing]
+                more.append(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32))
+            upto = np.append(0, np.cumsum(size))
+            source, other = np.repeat(starts - upto[:-1], size) + np.arange(upto[-1]), np.repeat(other, size)
+            ids = np.empty(len(source), np.int32)
+            ids[~other], ids[other] = known.ids[source[~other]], np.concatenate(more)[source[other]]
+            ends = upto[np.append(0, np.cumsum(words))]
+            parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())))
+            at += len(part)
+            # Arrow keeps what it has freed, which adds up over the workers of an executor.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+    if least == 1:
+        alone = lambda texts: joined(texts)
+        alone.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+        return docs.select("doc_id", F.arrow_udf(alone, "array<int>")("text").alias("ids"))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def others(batches):
-        known = common.value
         for batch in batches:
             at = 0
-            for texts in W.slices(batch.column("text")):
-                rare = [[w for w in words_of(text) if w not in known and len(w) <= LONG] for text in texts.to_pylist()]
-                owner = pa.array([at + i for i, found in enumerate(rare) for _ in found], pa.int64())
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": batch.column("doc_id").take(owner),
-                        "print": batch.column("print").take(owner),
-                        "nth": pa.array([k for found in rare for k in range(len(found))], pa.int32()),
-                        "word": pa.array(list(chain.from_iterable(rare)), pa.string()),
-                    }
-                )
-                at += len(texts)
-
-    def joined(texts: pa.Array, rare: pa.Array) -> pa.Array:
-        known, ids = common.value, []
-        for text, found in zip(texts, rare):
-            rest = iter(found.as_py() or [])
-            of_words = (known.get(w) or (next(rest) if len(w) <= LONG else encode_long(w, model)) for w in words_of(text.as_py()))
-            ids.append(pa.array(array("i", chain.from_iterable(of_words)), pa.int32()))
-        ends = pa.array([0, *accumulate(map(len, ids))], pa.int32())
-        return pa.ListArray.from_arrays(ends, pa.concat_arrays(ids) if ids else pa.array([], pa.int32()))
-
-    joined.__annotations__ = {"texts": pa.Array, "rare": pa.Array, "return": pa.Array}
+            for part in W.slices(batch.column("text"), SLICE):
+                words, codes, distinct, place = looked_up(part)
+                rare = (place < 0) & pc.less_equal(pc.utf8_length(distinct), LONG).to_numpy(zero_copy_only=False)
+                found = np.flatnonzero(rare[codes])
+                owner = pa.array(at + np.repeat(np.arange(len(part)), words)[found])
+                nth = found - np.repeat(np.cumsum(words) - words, words)[found]
+                columns = [batch.column("doc_id").take(owner), batch.column("print").take(owner), pa.array(nth), distinct.take(pa.array(codes[found]))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "print", "nth", "word"])
+                at += len(part)
+
+    with_rare = lambda texts, rare: joined(texts, rare)
+    with_rare.__annotations__ = {"texts": pa.Array, "rare": pa.Array, "return": pa.Array}
     # Equal rows have equal words, so the id and a hash of the text name a row well enough.
     keyed = docs.select("doc_id", F.xxhash64("text").alias("print"), "text")
-    placed = keyed.mapInArrow(others, f"doc_id {id_type}, print long, nth int, word string").join(encoded.filter(F.col("n") < least), "word")
+    placed = keyed.mapInArrow(others, f"doc_id {id_type}, print long, nth long, word string").join(encoded.filter(F.col("n") < least), "word")
     in_order = F.array_sort(F.collect_set(F.struct("nth", "ids")))
     found = placed.groupBy(F.col("doc_id").alias("of"), F.col("print").alias("of_print")).agg(F.transform(in_order, lambda x: x["ids"]).alias("rare"))
     same = keyed["doc_id"].eqNullSafe(found["of"]) & (keyed["print"] == found["of_print"])
-    return keyed.join(found, same, "left").select("doc_id", F.arrow_udf(joined, "array<int>")("text", "rare").alias("ids"))
+    return keyed.join(found, same, "left").select("doc_id", F.arrow_udf(with_rare, "array<int>")("text", "rare").alias("ids"))
 
 
 def decode(ids: Column, model: str) -> Column:
@@ -214,7 +285,8 @@ def decode(ids: Column, model: str) -> Column:
     def texts(batch: pa.Array) -> pa.Array:
         # One at a time: as Python numbers, ids take many times their size.
         plain = lambda ids: processor(model).decode(ids.values.to_numpy().tolist())
-        return pa.array([plain(ids) if ids.is_valid else None for ids in batch], pa.string())
+        pa.default_memory_pool().release_unused()
+        return pa.array((plain(ids) if ids.is_valid else None for ids in batch), pa.string())
 
     texts.__annotations__ = {"batch": pa.Array, "return": pa.Array}
     return F.arrow_udf(texts, "string")(ids)
