@@ -22,6 +22,14 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_
     return F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str, radius_km: float = 6371.0) -> str:
+    """The same distance as SQL text, for reference queries."""
+    return (
+        f"{2 * radius_km} * asin(least(1.0, sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + "
+        f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))))"
+    )
+
+
 def _let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once (bound through a one-element ``transform``)."""
     return F.element_at(F.transform(F.array(value), body), 1)

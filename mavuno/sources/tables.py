@@ -107,6 +107,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", T.LongType()),
         ("route_id", T.LongType()),
     ),
+    "route_stops": _schema(
+        ("id", T.LongType()),
+        ("route_id", T.LongType()),
+        ("stop_number", T.IntegerType()),
+        ("company_id", T.LongType()),
+        ("odometer", QTY),
+    ),
     "vehicles": _schema(
         ("id", T.IntegerType()),
         ("registration_number", T.StringType()),
