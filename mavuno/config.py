@@ -112,6 +112,10 @@ class Config:
     earth_radius_km: float = 6371.0
     circuity_factor: float = 1.4
 
+    # A further remote market: expected costs of a trip, and the fewest accounts worth starting with.
+    expansion_trip_costs: tuple[int, ...] = (35_000, 40_000)
+    expansion_min_accounts: int = 8
+
     # Expense validation.
     max_plausible_cost: int = 100_000
 

@@ -122,7 +122,8 @@ def logistics_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shipping_fee_recovery_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
-    fees = qualified_orders(t, cfg).groupBy(month_start("order_date").alias("f_month")).agg(
+    charged = qualified_orders(t, cfg).filter(F.col("shipping_cost").isNotNull())
+    fees = charged.groupBy(month_start("order_date").alias("f_month")).agg(
         F.sum("shipping_cost").cast(dec(38, 2)).alias("fees_charged")
     )
     spend = live_spend(t, cfg).select("month", "logistics_spend")
@@ -282,12 +283,15 @@ def dispatch_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- remote dispatch days and trips
 
 
+def remote_dispatches(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    """Real dispatched orders of the remote market with their ``dispatch_date``."""
+    real = (F.col("market") == cfg.remote_label) & F.col("dispatched_at").isNotNull() & (F.col("synthetic") == F.lit(False))
+    return qualified_orders_wide(t, cfg).filter(real).withColumn("dispatch_date", F.to_date("dispatched_at"))
+
+
 def dispatch_days(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     """Real remote dispatch days with orders, invoice revenue, customers and whether any stop is north."""
-    q = qualified_orders_wide(t, cfg).filter(
-        (F.col("market") == cfg.remote_label) & F.col("dispatched_at").isNotNull() & (F.col("synthetic") == F.lit(False))
-    )
-    g = q.groupBy(F.to_date("dispatched_at").alias("dispatch_date")).agg(
+    g = remote_dispatches(t, cfg).groupBy("dispatch_date").agg(
         F.count("id").alias("orders_dispatched"),
         F.sum("total_amount").alias("__rev"),
         F.count("total_amount").alias("__n"),
@@ -363,9 +367,7 @@ def trip_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_tours(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     """Per trip in the period: its stops (distinct located customers) and the nearest-neighbour tour."""
-    q = qualified_orders_wide(t, cfg).filter(
-        (F.col("market") == cfg.remote_label) & F.col("dispatched_at").isNotNull() & (F.col("synthetic") == F.lit(False))
-    ).withColumn("dispatch_date", F.to_date("dispatched_at")).filter(_in_period("dispatch_date", cfg))
+    q = remote_dispatches(t, cfg).filter(_in_period("dispatch_date", cfg))
     trips = q.select("dispatch_date").distinct()
     located = q.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "dispatch_date", F.struct(F.col("company_id").alias("id"), F.col("latitude").alias("lat"),
@@ -612,6 +614,52 @@ def load_modelled_expenses(
     return write_snapshot(exp.unionByName(new), f"{out}/fleet_expenses")
 
 
+def confirm_modelled_trips(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    expenses_path: str | None = None,
+    cfg: Config = DEFAULT,
+) -> DataFrame:
+    """Load the missing modelled trip costs, then match every modelled trip with what was written.
+
+    Returns, per trip, whether its record was added now, how many tagged records
+    its day has, how many of these name a known vehicle and driver, and whether
+    they add up to the trip's cost. With ``expenses_path`` an earlier output is
+    continued, and nothing is added twice.
+    """
+    t = Tables.of(spark, data_dir)
+    tagged = lambda expenses: expenses.filter(has_prefix("reference", cfg.modelled_reference_prefix))
+    before = spark.read.schema(SCHEMAS["fleet_expenses"]).parquet(expenses_path) if expenses_path else t.fleet_expenses
+    had = tagged(before).select(F.col("date").alias("h_date")).distinct()
+    out = out_dir or new_run_dir(spark, "confirm_modelled_trips")
+    loaded = load_modelled_expenses(spark, t, out, expenses_path, cfg)
+    vehicles = t.vehicles.select(F.col("id").alias("v_id"))
+    drivers = t.drivers.select(F.col("id").alias("d_id"))
+    recorded = (
+        tagged(loaded)
+        .join(vehicles, F.col("vehicle_id") == F.col("v_id"), "left")
+        .join(drivers, F.col("driver_id") == F.col("d_id"), "left")
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(F.col("v_id").isNotNull() & F.col("d_id").isNotNull()).alias("confirmed_records"),
+            F.sum("cost").cast(dec(38, 2)).alias("recorded_cost"),
+        )
+    )
+    trips = trip_costs_from(t, cfg).select("dispatch_date", "trip_cost")
+    found = trips.join(recorded, F.col("dispatch_date") == F.col("date"), "left").join(had, F.col("dispatch_date") == F.col("h_date"), "left")
+    return found.select(
+        "dispatch_date",
+        "trip_cost",
+        F.col("h_date").isNull().alias("added"),
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+        F.coalesce("confirmed_records", F.lit(0)).cast("long").alias("confirmed_records"),
+        "recorded_cost",
+        (F.col("recorded_cost") == F.col("trip_cost")).alias("cost_matches"),
+    )
+
+
 def write_once(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` unless a completed write already exists at ``path``; return the stored table."""
     spark = df.sparkSession
@@ -623,7 +671,7 @@ def route_economics_run(
 ) -> DataFrame:
     """End-to-end remote route economics for the modelling period.
 
-    Writes the dispatch batches, the per-trip costs and contributions, the
+    Writes the dispatch batches, the trip costs, the trip contributions, the
     break-even table and the expense table with the modelled trips appended,
     then returns the period summary computed from the written per-trip table.
     Rerunning into the same ``out_dir`` keeps what was written and returns the
@@ -632,6 +680,7 @@ def route_economics_run(
     t = Tables.of(spark, data_dir)
     out = out_dir or new_run_dir(spark, "route_economics_run")
     write_once(dispatch_batches_from(t, cfg), f"{out}/dispatch_batches")
+    write_once(trip_costs_from(t, cfg), f"{out}/trip_costs")
     per_trip = write_once(trip_contribution_from(t, cfg), f"{out}/trip_contribution_with_margin")
     write_once(per_trip.drop("margin_pct"), f"{out}/trip_contribution")
     write_once(break_even_from(t, cfg), f"{out}/break_even")

@@ -157,7 +157,7 @@ SHIPPING_FEE_RECOVERY_SQL = with_ctes(QUALIFIED_CTE, _SPEND) + f"""
 , fees AS (
   SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(sum(shipping_cost) AS DECIMAL(38,2)) AS fees_charged,
          sum({units('shipping_cost', 2)}) AS fees_c
-  FROM q GROUP BY 1
+  FROM q WHERE shipping_cost IS NOT NULL GROUP BY 1
 )
 SELECT coalesce(fees.month, spend.month) AS month, fees_charged, logistics_spend, {p2('fees_c', 'spend_c')} AS recovery_pct
 FROM fees FULL OUTER JOIN spend ON fees.month = spend.month"""

@@ -46,6 +46,12 @@ def money(c) -> Column:
     return round_half_up(c, 2)
 
 
+def with_grand_total(rollup: DataFrame, counts: list[str]) -> DataFrame:
+    """A rollup of few rows, with its grand total even without input: counts are 0 there, other measures null."""
+    always = rollup.sparkSession.range(1).select()
+    return always.join(F.broadcast(rollup), F.lit(True), "left").fillna(0, counts)
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -158,7 +164,8 @@ def data_scope_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         F.max("order_date").alias("last_order_date"),
     )
     # A market is never null, so a null in the rollup output always marks a subtotal.
-    return agg.select("market", "origin", "orders", "customers", "first_order_date", "last_order_date")
+    agg = agg.select("market", "origin", "orders", "customers", "first_order_date", "last_order_date")
+    return with_grand_total(agg, ["orders", "customers"])
 
 
 def data_scope(spark: SparkSession, data_dir: str) -> DataFrame:

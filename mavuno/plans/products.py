@@ -16,7 +16,7 @@ from mavuno.config import DEFAULT, Config
 from mavuno.functions.numeric import dec, div_round, line_revenue, pct, round_half_up
 from mavuno.operators.filters import contains_any_ci, is_remote, live, month_start
 from mavuno.plans.base import current_lines, market_lines, qualified_orders
-from mavuno.plans.markets import margin_pct, margin_sums, money, rejection_pct
+from mavuno.plans.markets import margin_pct, margin_sums, money, rejection_pct, with_grand_total
 from mavuno.session import new_run_dir
 from mavuno.sources.snapshots import write_snapshot
 from mavuno.sources.tables import Tables
@@ -400,7 +400,7 @@ def category_margin_rollup_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         F.sum("__cogs").alias("__cogs"),
     )
     # Category names and markets are never null, so nulls in the output mark subtotals.
-    return agg.select(
+    agg = agg.select(
         "category",
         "market",
         "orders",
@@ -408,6 +408,7 @@ def category_margin_rollup_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         F.col("__cogs").cast(dec(38, 2)).alias("cogs"),
         margin_pct().alias("gross_margin_pct"),
     )
+    return with_grand_total(agg, ["orders"])
 
 
 def category_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mavuno.plans import costs, logistics, markets, products
-from mavuno.plans.base import current_lines
+from mavuno.plans.base import current_lines, qualified_orders_wide
+from mavuno.plans.integrity import apply_pseudonyms, pseudonyms_from
 from mavuno.session import new_run_dir
-from mavuno.sources.snapshots import write_once
+from mavuno.sources.snapshots import write_once, written_at
 from mavuno.sources.tables import Tables
 
 # The published report set, in run order.
@@ -30,14 +32,14 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def shared_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Tables:
-    """The tables of ``data_dir`` with the current order lines written once to ``out_dir/_current_lines``.
+def shared_tables(spark: SparkSession, source: str | Tables, out_dir: str) -> Tables:
+    """The tables of ``source`` with the current order lines written once to ``out_dir/_current_lines``.
 
     Most reports start from the latest version of every line; writing it once
     saves each of them the shuffle over every extracted version, and a rerun
     reuses a completed write.
     """
-    t = Tables(spark, data_dir)
+    t = Tables.of(spark, source)
     path = write_once(spark, f"{out_dir.rstrip('/')}/_current_lines", lambda: current_lines(t))
     return t.with_derived("current_lines", spark.read.schema(t.order_lines.schema).parquet(path))
 
@@ -51,8 +53,11 @@ def publish_reports(
     counted, so a rerun completes just the missing ones. Inputs are only
     read. If any report fails, the job fails after the others are attempted.
     """
-    todo = reports or REPORTS
-    t = shared_tables(spark, data_dir, out_dir)
+    return write_reports(spark, shared_tables(spark, data_dir, out_dir), out_dir, reports or REPORTS)
+
+
+def write_reports(spark: SparkSession, t: Tables, out_dir: str, todo: dict[str, Callable]) -> DataFrame:
+    """Write each report over ``t`` to ``out_dir/<report>``, as ``publish_reports`` does."""
     done, failures = [], []
     for name, fn in todo.items():
         try:
@@ -70,3 +75,44 @@ def publish_reports(
 def publish_report_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the market, product, cost-repair and logistics reports and write each to its own folder."""
     return publish_reports(spark, data_dir, out_dir or new_run_dir(spark, "publish_report_set"))
+
+
+#: The columns of the published reports that name a customer, driver or vehicle; customers come as a list.
+NAME_COLUMNS = {
+    "dispatch_batches": ("customers",),
+    "tagged_expenses": ("driver_name", "registration_number"),
+    "route_cost_benchmark": ("registration_number",),
+}
+
+
+def anonymised(t: Tables, labels: DataFrame) -> Tables:
+    """``t`` with the label of each customer, driver and vehicle in place of its name.
+
+    Labels belong to ids, so whatever groups or lists by name then does so by id.
+    Customers are renamed after the business filter, which reads their names.
+    """
+    renamed = lambda df, id_column, name, entity: apply_pseudonyms(df, id_column, name, labels, entity).select(*df.columns)
+    drivers = renamed(t.drivers, "id", "name", "driver")
+    vehicles = renamed(t.vehicles, "id", "registration_number", "vehicle")
+    orders = renamed(qualified_orders_wide(t), "company_id", "company_name", "customer")
+    return t.with_table("drivers", drivers).with_table("vehicles", vehicles).with_derived("qualified_wide", orders)
+
+
+def publish_anonymised_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the report set for outside readers, without a stored name; returns how many rows of a report each label is in.
+
+    Order lines, and the table that links labels to ids, are working data: they
+    are kept in a folder of their own and never beside the reports.
+    """
+    out, work = out_dir or new_run_dir(spark, "publish_anonymised_reports"), new_run_dir(spark, "anonymised_work")
+    source = Tables.of(spark, data_dir)
+    labels = spark.read.parquet(write_once(spark, f"{work}/labels", lambda: pseudonyms_from(source)))
+    lines = shared_tables(spark, source, work)
+    t = anonymised(source, labels).with_derived("current_lines", current_lines(lines))
+    write_reports(spark, t, out, REPORTS)
+    found = []
+    for report, columns in NAME_COLUMNS.items():
+        written = spark.read.parquet(written_at(spark, f"{out}/{report}"))
+        in_row = F.array_distinct(F.flatten(F.array(*(F.split(F.coalesce(c, F.lit("")), ", ") for c in columns))))
+        found.append(written.select(F.lit(report).alias("report"), F.explode(in_row).alias("label")).filter("label <> ''"))
+    return reduce(DataFrame.unionByName, found).groupBy("report", "label").agg(F.count("*").alias("rows"))

@@ -40,13 +40,15 @@ def written_at(spark: SparkSession, path: str) -> str | None:
 def write_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> str:
     """Write ``make()`` unless a completed write for ``path`` exists; returns the folder that holds it.
 
-    A folder left by a stopped attempt is not touched: the next attempt writes
-    to ``<path>~<random name>``.
+    Rows are written to ``<path>~<random name>`` and get their name once they are
+    complete, so that a stopped attempt leaves ``path`` free for the next one. If
+    something incomplete lies there nevertheless, it is not touched, and the
+    result stays beside it.
     """
     if done := written_at(spark, path):
         return done
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    taken = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
-    target = f"{path.rstrip('/')}~{uuid.uuid4().hex[:12]}" if taken else path
-    make().write.mode("errorifexists").parquet(target)
-    return target
+    attempt, path = f"{path.rstrip('/')}~{uuid.uuid4().hex[:12]}", path.rstrip("/")
+    make().write.mode("errorifexists").parquet(attempt)
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (attempt, path))
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return path if not files.exists(target) and files.rename(source, target) else attempt

@@ -130,5 +130,7 @@ def test_route_economics_run_rerun(spark, sf001, tmp_path):
     assert diff_rows(first, L.contribution_summary(spark, sf001).collect()) == ""
     written = spark.read.parquet(os.path.join(out, "trip_contribution"))
     assert diff_rows(written.collect(), L.trip_contribution(spark, sf001).collect()) == ""
+    costs = spark.read.parquet(os.path.join(out, "trip_costs"))
+    assert diff_rows(costs.collect(), L.trip_costs(spark, sf001).collect()) == ""
     be = spark.read.parquet(os.path.join(out, "break_even"))
     assert diff_rows(be.collect(), L.break_even(spark, sf001).collect()) == ""

@@ -57,3 +57,13 @@ def test_filter_sql_text_matches_column_form(spark, odd):
     o = orders_with_company(Tables(spark, odd))
     assert diff_rows(o.filter(qualification()).collect(), o.filter(qualification_columns()).collect()) == ""
     assert o.filter(qualification()).count() > 0
+
+
+def test_grand_total_without_orders(spark, sf0001):
+    from mavuno.plans import markets, products
+    from mavuno.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    none = t.with_table("order_headers", t.order_headers.filter("false"))
+    assert [tuple(r) for r in markets.data_scope(spark, none).collect()] == [(None, None, 0, 0, None, None)]
+    assert [tuple(r) for r in products.category_margin_rollup(spark, none).collect()] == [(None, None, 0, None, None, None)]
