@@ -1,12 +1,12 @@
 """Structured Streaming jobs over appended extract files.
 
-* Line ingest keeps an append-only log of line versions; the current table
-  is "latest version per line id" over the log, so exact repeats, replays and
-  late older versions never win.
-* The streamed market margin keeps each line's current version in the
-  streaming state store and folds retraction deltas into per-order and
-  per-market sums (``streaming.margin``), so a newer version retracts the
-  older one from every measure at a per-batch cost independent of history.
+* Line ingest keeps a log of line versions, compacted now and then; the
+  current table is "latest version per line id" over the log, so exact repeats,
+  replays and late older versions never win.
+* The streamed market margin keeps each line's contribution in such a log and
+  folds retraction deltas into per-order and per-market sums
+  (``streaming.margin``), so a newer version retracts the older one from every
+  measure.
 * The wastage tally and dispatch-day counts are stateful streaming
   aggregations without a watermark: a late row still updates its key, and the
   state is checkpointed, so a restart neither loses nor double counts rows.
@@ -28,7 +28,7 @@ from mavuno.operators.versions import latest_per_key
 from mavuno.plans.base import qualification
 from mavuno.session import new_run_dir
 from mavuno.sources.tables import SCHEMAS, Tables
-from mavuno.streaming.batches import read_log, read_newest, write_batch
+from mavuno.streaming.batches import append_versions, read_log, read_newest, write_batch
 from mavuno.streaming.margin import maintain_market_margin, read_market_margin
 
 LINE_SCHEMA = SCHEMAS["order_lines"]
@@ -67,8 +67,7 @@ def _dirs(spark: SparkSession, job: str, state_dir: str | None) -> str:
 
 def read_current_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained current-lines table: the latest version of each line id seen so far."""
-    log = read_log(spark, f"{state_dir}/lines_log", LINE_SCHEMA).select(*LINE_SCHEMA.fieldNames())
-    return latest_per_key(log, "id", "updated_at")
+    return latest_per_key(read_log(spark, f"{state_dir}/lines_log", LINE_SCHEMA), "id", "updated_at")
 
 
 def ingest_order_lines(
@@ -77,18 +76,20 @@ def ingest_order_lines(
     state_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 16,
 ):
     """Stream appended line files into the current-lines table kept under ``state_dir``.
 
     Each micro-batch is reduced to its latest version per id and appended to
-    the line log; progress is checkpointed under ``state_dir/checkpoint``.
+    the line log, which is compacted after every ``compact_every`` batches, so
+    that readers never go through the whole history; progress is checkpointed under ``state_dir/checkpoint``.
     Restarting with the same ``state_dir`` resumes where the last committed
     batch ended.
     """
     root = f"{state_dir}/lines_log"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch, "id", "updated_at"), root, batch_id)
+        append_versions(batch, root, LINE_SCHEMA, "id", "updated_at", batch_id, compact_every)
 
     src = stream_source(spark, source_dir, "order_lines", max_files_per_trigger)
     return _run(src.writeStream.foreachBatch(upsert), f"{state_dir}/checkpoint", trigger)

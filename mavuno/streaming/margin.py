@@ -1,14 +1,15 @@
 """Per-market margin kept current by retraction deltas as order lines stream in.
 
 Recomputing the figures from every line version after each micro-batch costs
-as much as the whole history. Here each batch costs as much as its own lines
-plus the order table:
-
-1. A keyed state per line id (the streaming state store, checkpointed with the
-   query) holds the line's current version: its version time, order, whether
-   it counts towards margin, and its measures. A newer version emits the old
-   contribution negated and the new one; older versions and repeats emit
-   nothing, so replays and late older versions change nothing.
+as much as the whole history. Here a batch costs its own lines, one look-up of
+their earlier versions and one pass over the order table:
+
+1. A log keeps what each line version contributes: its version time, order,
+   whether it counts towards margin, and its measures. The batch's lines are
+   joined to their latest earlier versions. A newer version gives the old
+   contribution negated and the new one; older versions and repeats give
+   nothing, so replays and late older versions change nothing. The log is
+   compacted now and then, and all of it runs in the JVM.
 2. Each batch joins its deltas to the qualified orders (static lookup), sums
    them per order, and folds them into one snapshot: the number of counted
    lines of every order (the exact "orders with line items" count moves only
@@ -22,23 +23,22 @@ exact rounding as the batch report.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mavuno.config import DEFAULT, Config
 from mavuno.functions.numeric import dec, pct, round_half_up, wall_micros
+from mavuno.operators.versions import latest_per_key
 from mavuno.plans.base import costed_line_filter, qualified_orders
 from mavuno.sources.tables import Tables
-from mavuno.streaming.batches import read_newest, write_batch
+from mavuno.streaming.batches import append_versions, read_log, read_newest, write_batch
 
 REV, COGS, QTY = T.DecimalType(38, 5), T.DecimalType(38, 2), T.DecimalType(38, 3)
 
-# The line contribution the state keeps and the deltas carry.
-LINE_STATE = T.StructType([
+# What the log keeps of each line version.
+LINE = T.StructType([
+    T.StructField("id", T.LongType()),
     T.StructField("ts", T.LongType()),
     T.StructField("order_id", T.LongType()),
     T.StructField("counted", T.BooleanType()),
@@ -92,56 +92,23 @@ def line_contributions(lines: DataFrame) -> DataFrame:
     )
 
 
-_DELTA_COLUMNS = pd.Index(DELTA.fieldNames())
-_READ = ("order_id", "counted", "rev", "cogs", "rej", "qty")
-
-
-def _val(v):
-    return None if v is None or pd.isna(v) else v
-
-
-def _neg(v):
-    return None if v is None else -v
+def line_deltas(new: DataFrame, known: DataFrame) -> DataFrame:
+    """One or two rows (``DELTA``) for each line of ``new`` that is later than its latest version in ``known``.
 
+    ``new`` has one row a line; both are in the form of ``LINE``.
+    """
+    earlier = latest_per_key(known.join(new.select("id"), "id", "left_semi"), "id", "ts")
+    old = earlier.select(F.col("id").alias("old_id"), F.struct(*LINE.fieldNames()[1:]).alias("old"))
+    moved = new.join(old, F.col("id") == F.col("old_id"), "left").filter(F.col("old").isNull() | (F.col("ts") > F.col("old.ts")))
 
-def _line_delta(key, pdfs, state):
-    """Retraction delta of one line id: the old contribution negated, the new one added.
+    def delta(value, sign: int):
+        terms = {"order_id": value("order_id"), "d_lines": F.lit(sign)}
+        terms |= {c: sign * value(c) for c in ("rev", "cogs", "rej", "qty")}
+        terms |= {f"n_{c}": sign * value(c).isNotNull().cast("long") for c in ("rev", "rej")}
+        return F.when(value("counted"), F.struct(*(terms[f.name].cast(f.dataType).alias(f.name) for f in DELTA)))
 
-    Called once per line id with that id's rows of the batch; kept to plain
-    numpy reads and one object block out, since it runs for every changed line.
-    """
-    best = None
-    for p in pdfs:
-        t = p["ts"].to_numpy()
-        i = int(t.argmax())
-        if best is None or t[i] > best[0]:
-            best = (int(t[i]), p, i)
-    ts, p, i = best
-    old = state.get if state.exists else None
-    if old is not None and ts <= old[0]:
-        return
-    order_id, counted, rev, cogs, rej, qty = (p[c].to_numpy()[i] for c in _READ)
-    order_id, counted = int(order_id), bool(counted)
-    rev, cogs, rej, qty = _val(rev), _val(cogs), _val(rej), _val(qty)
-    rows = []
-    if old is not None and old[2]:
-        rows.append((old[1], -1, _neg(old[3]), -int(old[3] is not None), _neg(old[4]), _neg(old[5]),
-                     -int(old[5] is not None), _neg(old[6])))
-    if counted:
-        rows.append((order_id, 1, rev, int(rev is not None), cogs, rej, int(rej is not None), qty))
-    state.update((ts, order_id, counted, rev, cogs, rej, qty))
-    if rows:
-        block = np.empty((len(rows), len(_DELTA_COLUMNS)), dtype=object)
-        for k, r in enumerate(rows):
-            block[k] = r
-        yield pd.DataFrame(block, columns=_DELTA_COLUMNS, copy=False)
-
-
-def line_deltas(stream: DataFrame) -> DataFrame:
-    """Stream of retraction deltas, one or two rows per line id whose version advanced."""
-    return line_contributions(stream).groupBy("id").applyInPandasWithState(
-        _line_delta, DELTA, LINE_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    both = F.array_compact(F.array(delta(lambda c: F.col(f"old.{c}"), -1), delta(F.col, 1)))
+    return moved.select(F.inline(both))
 
 
 def fold_deltas(prev: DataFrame, deltas: DataFrame, orders: DataFrame) -> DataFrame:
@@ -205,24 +172,28 @@ def maintain_market_margin(
     cfg: Config = DEFAULT,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 16,
 ):
     """Keep per-market margin figures current as line files stream into ``source_dir``.
 
-    Orders and companies are static lookups read from ``lookup_dir``. The line
-    state lives in the query checkpoint under ``state_dir/checkpoint`` and the
-    snapshots under ``state_dir/snapshots``; restarting with the same
-    ``state_dir`` resumes after the last committed batch.
+    Orders and companies are static lookups read from ``lookup_dir``. Progress
+    is kept under ``state_dir/checkpoint``, what lines contribute under
+    ``state_dir/lines`` and the snapshots under ``state_dir/snapshots``;
+    restarting with the same ``state_dir`` resumes after the last committed batch.
     """
     from mavuno.streaming.jobs import _run, stream_source
 
-    root = f"{state_dir}/snapshots"
+    root, log = f"{state_dir}/snapshots", f"{state_dir}/lines"
 
-    def fold(deltas: DataFrame, batch_id: int) -> None:
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        # Only earlier batches count as known, so a replayed batch gives the same deltas again.
+        known = read_log(spark, log, LINE, batch_id)
+        new = append_versions(line_contributions(batch), log, LINE, "id", "ts", batch_id, compact_every)
         orders = qualified_orders(Tables(spark, lookup_dir), cfg).select("id", "market")
-        write_batch(fold_deltas(read_newest(spark, root, SNAPSHOT, batch_id), deltas, orders), root, batch_id)
+        write_batch(fold_deltas(read_newest(spark, root, SNAPSHOT, batch_id), line_deltas(new, known), orders), root, batch_id)
 
-    deltas = line_deltas(stream_source(spark, source_dir, "order_lines", max_files_per_trigger))
-    return _run(deltas.writeStream.outputMode("update").foreachBatch(fold), f"{state_dir}/checkpoint", trigger)
+    lines = stream_source(spark, source_dir, "order_lines", max_files_per_trigger)
+    return _run(lines.writeStream.foreachBatch(fold), f"{state_dir}/checkpoint", trigger)
 
 
 def read_market_margin(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from mavuno.plans.base import current_lines
 from mavuno.plans.markets import market_margin
 from mavuno.sources.tables import Tables
 from mavuno.streaming import jobs as S
-from mavuno.streaming.batches import write_batch
+from mavuno.streaming.batches import compact_log, log_folders, read_log, write_batch
 from mavuno.testing import diff_rows
 
 
@@ -49,11 +49,14 @@ def lines_arrivals(sf001, tmp_path):
 def test_line_ingest_with_restart(spark, sf001, tmp_path, lines_arrivals):
     arrive, state = str(tmp_path / "arrive"), str(tmp_path / "state")
     _stage(lines_arrivals, arrive, 2)
-    S.ingest_order_lines(spark, arrive, state, max_files_per_trigger=1)
+    S.ingest_order_lines(spark, arrive, state, max_files_per_trigger=1, compact_every=3)
     _stage(lines_arrivals, arrive, 4)
-    S.ingest_order_lines(spark, arrive, state, max_files_per_trigger=1)
+    S.ingest_order_lines(spark, arrive, state, max_files_per_trigger=1, compact_every=3)
     got = S.read_current_lines(spark, state)
     assert diff_rows(got.collect(), current_lines(Tables(spark, sf001)).collect()) == ""
+    # Three of the four batches are read as one compacted table.
+    folders = [p.split("lines_log/")[1].split("/attempt")[0] for p in log_folders(spark, f"{state}/lines_log")]
+    assert folders == [f"compacted/upto={2:012d}", f"batch={3:012d}"]
 
 
 def test_replayed_batch_changes_nothing(spark, sf001, tmp_path):
@@ -66,12 +69,39 @@ def test_replayed_batch_changes_nothing(spark, sf001, tmp_path):
     assert diff_rows(got.collect(), current_lines(Tables(spark, sf001)).collect()) == ""
 
 
+def test_compaction_stopped_or_repeated_loses_nothing(spark, tmp_path):
+    root, schema = str(tmp_path / "log"), spark.range(1).selectExpr("id", "id as v").schema
+    rows = lambda *pairs: spark.createDataFrame(pairs, schema)
+    write_batch(rows((1, 1), (2, 1)), root, 0)
+    write_batch(rows((1, 2)), root, 1)
+    first = compact_log(spark, root, schema, "id", "v", 1)
+    compact_log(spark, root, schema, "id", "v", 1)
+    write_batch(rows((1, 3), (3, 1)), root, 2)
+    os.remove(compact_log(spark, root, schema, "id", "v", 2) + "/_SUCCESS")
+    assert sorted(map(tuple, read_log(spark, root, schema).collect())) == [(1, 2), (1, 3), (2, 1), (3, 1)]
+    assert sorted(map(tuple, read_log(spark, root, schema, before=1).collect())) == [(1, 1), (2, 1)]
+    assert sorted(map(tuple, spark.read.parquet(first).collect())) == [(1, 2), (2, 1)]
+
+
+def test_late_and_repeated_versions_give_no_delta(spark):
+    from decimal import Decimal as D
+
+    from mavuno.streaming.margin import LINE, line_deltas
+
+    line = lambda i, ts, order, counted, rev: (i, ts, order, counted, rev and D(rev), D("1.00") if counted else None, None, D("2.000") if counted else None)
+    known = [line(1, 5, 10, True, "4.00000"), line(1, 3, 10, True, "9.00000"), line(2, 5, 10, True, None), line(3, 5, 10, False, None), line(4, 5, 10, True, "1.00000")]
+    new = [line(1, 5, 10, True, "4.00000"), line(2, 6, 11, True, "3.00000"), line(3, 4, 10, True, "8.00000"), line(4, 9, 10, False, None), line(5, 1, 12, True, "7.00000")]
+    frames = [spark.createDataFrame(rows, LINE) for rows in (new, known)]
+    found = {(r.order_id, r.d_lines, r.rev and float(r.rev), r.n_rev) for r in line_deltas(*frames).collect()}
+    assert found == {(10, -1, -1.0, -1), (10, -1, None, 0), (11, 1, 3.0, 1), (12, 1, 7.0, 1)}
+
+
 def test_stream_market_margin_with_restart(spark, sf001, tmp_path, lines_arrivals):
     arrive, state = str(tmp_path / "arrive"), str(tmp_path / "state")
     _stage(lines_arrivals, arrive, 3)
-    S.maintain_market_margin(spark, arrive, sf001, state, max_files_per_trigger=2)
+    S.maintain_market_margin(spark, arrive, sf001, state, max_files_per_trigger=1, compact_every=2)
     _stage(lines_arrivals, arrive, 4)
-    S.maintain_market_margin(spark, arrive, sf001, state, max_files_per_trigger=2)
+    S.maintain_market_margin(spark, arrive, sf001, state, max_files_per_trigger=1, compact_every=2)
     got = S.read_market_margin(spark, state)
     assert diff_rows(got.collect(), market_margin(spark, sf001).collect()) == ""
 
