@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mavuno.llm.arrays import bound, running
 from mavuno.llm.groups import cut_lineage
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
@@ -28,11 +29,13 @@ def gathered(turns: DataFrame) -> DataFrame:
     turn = F.struct("turn", F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = turns.filter("conv_id is not null").groupBy("conv_id").agg(F.array_sort(F.collect_set(turn)).alias("turns"))
 
-    def rolled(done: Column, t: Column) -> Column:
-        before = F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(""))
-        return F.concat(done, F.array(F.sha2(F.concat_ws("\x00", before, t["role"], t["text"]), 256)))
+    def rolled(turns: Column) -> Column:
+        """Two 64-bit hashes of each prefix: of every turn with its place, rolled up by exclusive or."""
+        each = F.transform(turns, lambda t, at: F.struct(*(F.xxhash64(F.lit(seed), at, t["role"], t["text"]).alias(f"h{seed}") for seed in (1, 2))))
+        both = lambda a, b: F.struct(*(a[h].bitwiseXOR(b[h]).alias(h) for h in ("h1", "h2")))
+        return running(each, both, F.struct(*(F.lit(0).cast("long").alias(h) for h in ("h1", "h2"))))
 
-    return whole.withColumn("prefixes", F.aggregate("turns", F.array().cast("array<string>"), rolled))
+    return whole.withColumn("prefixes", bound(F.col("turns"), rolled))
 
 
 def longest_only(conversations: DataFrame) -> DataFrame:
@@ -40,8 +43,9 @@ def longest_only(conversations: DataFrame) -> DataFrame:
     last = F.element_at("prefixes", -1)
     named = conversations.withColumn("whole", last)
     opened = named.select(F.explode(F.slice("prefixes", F.lit(1), F.size("prefixes") - 1)).alias("whole")).distinct()
-    maximal = named.select("conv_id", "whole").join(opened, "whole", "left_anti")
-    kept = maximal.groupBy("whole").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+    # Copies are counted before the join, so that a conversation logged very often takes one row there.
+    once = named.groupBy("whole").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+    kept = once.join(opened, "whole", "left_anti")
     return named.drop("whole").join(kept.select("conv_id", "copies"), "conv_id")
 
 

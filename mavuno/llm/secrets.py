@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mavuno.llm.arrays import bound, running
+
 #: Kinds in their order where spans start together.
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -44,17 +46,13 @@ def matches(text: Column, pattern: str) -> Column:
     """The leftmost matches that do not overlap, as an array of (start, end, value)."""
     pieces = F.split(F.regexp_replace(F.replace(text, F.lit(MARK), F.lit(STAND_IN)), pattern, f"{MARK}$0{MARK}"), MARK)
 
-    def step(state: Column, piece: Column) -> Column:
-        end = state["at"] + F.length(piece)
-        span = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("value"))
-        return F.struct(
-            end.alias("at"),
-            (~state["inside"]).alias("inside"),
-            F.when(state["inside"], F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"),
-        )
+    def placed(pieces: Column) -> Column:
+        ends = running(F.transform(pieces, F.length), lambda a, b: a + b, F.lit(0))
+        span = lambda piece, end: F.struct((end - F.length(piece)).alias("start"), end.alias("end"), piece.alias("value"))
+        # Every second piece is a match.
+        return F.filter(F.zip_with(pieces, ends, span), lambda _, at: at % 2 == 1)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(f"array<{SPAN}>").alias("found"))
-    return F.aggregate(pieces, start, step, lambda state: state["found"])
+    return bound(pieces, lambda p: F.when(F.size(p) > 1, placed(p)).otherwise(F.array().cast(f"array<{SPAN}>")))
 
 
 def below(z: Column) -> Column:
@@ -127,10 +125,10 @@ def randomness_bars(docs: DataFrame, false_share: float = 0.05, least: float = 0
 
 def secret_spans(text: Column, bars: dict[int, float]) -> Column:
     """All spans (start, end, kind) of a text by start, then kind; ``kind`` is a place in ``KINDS``."""
-    kind = lambda spans, k: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(k).alias("kind"), s["end"].alias("end")))
+    kind = lambda spans, k: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(k).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
     assign = F.filter(matches(text, ASSIGN), lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 6)
     base = F.concat(kind(assign, 0), kind(matches(text, ACCESS), 1), kind(matches(text, HEX), 2))
-    key_like = matches(text, KEY_LIKE)
+    key_like = kind(matches(text, KEY_LIKE), 3)
 
     def passes(s: Column) -> Column:
         bar = F.lit(2.0)
@@ -138,14 +136,20 @@ def secret_spans(text: Column, bars: dict[int, float]) -> Column:
             bar = F.when(length_range(s["value"]) == range_, least).otherwise(bar)
         return randomness(s["value"]) >= bar
 
-    random = kind(F.filter(key_like, passes), 3)
-
-    def joined(both: Column) -> Column:
-        apart = lambda r: ~F.exists(both["base"], lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))
-        return F.array_sort(F.concat(both["base"], F.filter(both["random"], apart)))
+    def apart(spans: Column) -> Column:
+        """The spans without key-like ones that overlap another kind's. Key-like spans never overlap each other."""
+        is_random = lambda s: s["kind"] == 3
+        ends = running(F.transform(spans, lambda s: F.when(is_random(s), 0).otherwise(s["end"])), F.greatest, F.lit(0))
+        met = F.zip_with(spans, ends, lambda s, end: F.struct(s.alias("span"), (is_random(s) & (end > s["start"])).alias("overlaps")))
+        meets_next = lambda s, after: is_random(s) & F.coalesce(~is_random(after) & (after["start"] < s["end"]), F.lit(False))
+        following = F.slice(spans, F.lit(2), F.size(spans))
+        kept = F.zip_with(met, following, lambda m, after: F.when(~m["overlaps"] & ~meets_next(m["span"], after), m["span"]))
+        return F.when(F.exists(spans, is_random), F.array_compact(kept)).otherwise(spans)
 
-    both = F.array(F.struct(base.alias("base"), random.alias("random")))
-    return F.coalesce(F.element_at(F.transform(both, joined), 1), F.array().cast("array<struct<start:int,kind:int,end:int>>"))
+    # Only what no other kind has found is tested.
+    found = F.filter(bound(F.array_sort(F.concat(base, key_like)), apart), lambda s: (s["kind"] < 3) | passes(s))
+    plain = F.transform(found, lambda s: F.struct(*(s[c].alias(c) for c in ("start", "kind", "end"))))
+    return F.coalesce(plain, F.array().cast("array<struct<start:int,kind:int,end:int>>"))
 
 
 def span_text(spans: Column) -> Column:
@@ -179,16 +183,14 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
         none = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end")))
         return F.aggregate(spans, none, step)
 
-    text = docs["text"]
-    found = docs.withColumn("_spans", uncovered(secret_spans(text, randomness_bars(docs))))
-    spans = F.col("_spans")
-    upto = F.concat(F.transform(F.slice(spans, F.lit(2), F.size(spans) - 1), lambda s: s["start"]), F.array(F.length("text")))
-    parts = F.zip_with(spans, upto, lambda s, end: F.substring(F.col("text"), s["end"] + 1, end - s["end"]))
+    # The document travels as one value, so that no column of its own can clash with what is worked out here.
+    found = docs.select(F.struct("*").alias("doc"), uncovered(secret_spans(docs["text"], randomness_bars(docs))).alias("spans"))
+    text, spans = F.col("doc").getField("text"), F.col("spans")
+    upto = F.concat(F.transform(F.slice(spans, F.lit(2), F.size(spans) - 1), lambda s: s["start"]), F.array(F.length(text)))
+    parts = F.zip_with(spans, upto, lambda s, end: F.substring(text, s["end"] + 1, end - s["end"]))
     changed = F.size(spans) > 1
-    new = F.when(changed, F.array_join(parts, mark)).otherwise(F.col("text"))
-    changed_docs = found.withColumn("_new", new)
-    columns = {"text": F.col("_new")}
-    if "n_chars" in docs.columns:
-        size = F.when(changed, F.length("_new")).otherwise(F.col("n_chars"))
-        columns["n_chars"] = size.cast(docs.schema["n_chars"].dataType)
-    return changed_docs.select(*(columns[c].alias(c) if c in columns else F.col(f"`{c}`") for c in docs.columns))
+    found = found.select("doc", changed.alias("changed"), F.when(changed, F.array_join(parts, mark)).otherwise(text).alias("new"))
+    columns = {c: F.col("doc").getField(c) for c in docs.columns} | {"text": F.col("new")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("changed"), F.length("new")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return found.select(*(c.alias(name) for name, c in columns.items()))

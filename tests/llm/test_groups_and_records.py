@@ -111,6 +111,15 @@ def test_only_the_longest_snapshots_are_rendered(spark):
     assert text.count(chat.OPEN) == text.count(chat.CLOSE) == 4 and "< |im_end|>" in text
 
 
+def test_one_very_long_conversation_and_many_copies(spark):
+    # Made up for the test: 100,000 turns, its opening, and one short chat logged a thousand times.
+    turns = spark.range(100_000).selectExpr("1L as conv_id", "id as turn", "'user' as role", "concat('t', id) as text")
+    copies = spark.range(1000).selectExpr("id + 10 as conv_id", "0L as turn", "'user' as role", "'hi' as text")
+    rows = turns.unionByName(turns.filter("turn < 70000").selectExpr("2L as conv_id", "turn", "role", "text")).unionByName(copies)
+    assert sorted((r.conv_id, r.n_turns, r.copies) for r in chat.format_chats(rows).collect()) == [(1, 100_000, 1), (10, 1, 1000)]
+    assert chat.format_chats(rows.filter("false")).count() == 0
+
+
 def test_pipeline_stages(spark, sf001):
     import corpus_pipeline
 
