@@ -92,7 +92,7 @@ def test_archives_return_what_was_written(spark, tmp_path):
     found = {r.page_id: r for r in warc.read_records(index, str(tmp_path)).collect()}
     assert {k: (r.record_type, r.refers_to) for k, r in found.items()} == {
         1: ("response", None), 2: ("response", None), 3: ("revisit", 1), 4: ("revisit", 2), None: ("response", None), 5: ("response", None)
-    }
+    }
     assert all(bytes(found[i].payload).decode() == (p or "") for i, _, p in rows if found[i].record_type == "response")
     assert found[3].payload_bytes == len("<p>é</p>".encode()) and found[3].payload_digest == found[1].payload_digest
     some = warc.read_records(index.filter("page_id = 5"), str(tmp_path)).collect()

@@ -23,7 +23,7 @@ PERSONAL = [
     None, "", "no digits at all", "a@b", "a@b.c@d.e", "x@@y.z", "%@a.b.", "me@mail.example.com,you@x.y", "1.2.3.4.5.6.7.8", "1.2.3", "256.1.1.1 000255.1.1.1",
     "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 014-2277 and +1+2 3", "+49 30 901820 4411 22 33 44", "é 4111111111111111 é a@b.cé",
     "1" * 5000, "1." * 3000, "a" * 3000 + "@", "+1 " + " " * 3000, "10.0.0.1" * 3,
-]
+]
 
 
 def plain_spans(text):
