@@ -115,6 +115,11 @@ class Config:
     # A further remote market: expected costs of a trip, and the fewest accounts worth starting with.
     expansion_trip_costs: tuple[int, ...] = (35_000, 40_000)
     expansion_min_accounts: int = 8
+    # Cold storage: loss reasons that it would prevent, and the weekly orders that justify a hub.
+    cold_loss_keywords: tuple[str, ...] = ("cold room", "lack of cold")
+    hub_min_week_orders: int = 400
+    # A small run waits at most so many days for a community run to join.
+    coload_max_days: int = 7
 
     # Expense validation.
     max_plausible_cost: int = 100_000

@@ -16,12 +16,12 @@ from mavuno.plans.sql_parts import (
 )
 
 _IS_OBJECT = "(CASE WHEN json_valid({m}) THEN json_type({m}) = 'OBJECT' ELSE false END)"
-_TAGGED = (
+TAGGED = (
     "coalesce(CASE WHEN " + _IS_OBJECT.format(m="metadata")
     + " THEN json_extract_string(metadata, '$.cogs_source') = 'BACKFILLED_FROM_BUYING_PRICE' END, false)"
 )
 
-_REPAIRED_CTE = f"""rep0 AS (
+REPAIRED_CTE = f"""rep0 AS (
   SELECT cur.*, uv.buying_price AS bp,
          coalesce(cur.deleted_at IS NULL AND cur.cogs IS NULL AND cur.quantity_dispatched > 0 AND uv.buying_price > 0
                   AND q.synthetic = false
@@ -31,11 +31,11 @@ _REPAIRED_CTE = f"""rep0 AS (
   SELECT id, order_id, product_unit_variant_id, selling_price, quantity_dispatched, quantity_rejected,
          CASE WHEN repair THEN CAST(round(bp * quantity_dispatched, 2) AS DECIMAL(18,2)) ELSE cogs END AS cogs,
          metadata, updated_at, deleted_at,
-         repair OR {_TAGGED} AS tagged
+         repair OR {TAGGED} AS tagged
   FROM rep0
 )"""
 
-_BASE = with_ctes(CURRENT_LINES_CTE, QUALIFIED_CTE, _REPAIRED_CTE)
+_BASE = with_ctes(CURRENT_LINES_CTE, QUALIFIED_CTE, REPAIRED_CTE)
 
 COGS_BACKFILL_SCOPE_SQL = with_ctes(CURRENT_LINES_CTE) + f"""
 SELECT CAST(count(*) AS BIGINT) AS total_null_cogs,

@@ -16,12 +16,14 @@ from mavuno.functions.numeric import dec, line_revenue
 from mavuno.operators.filters import live, strictly_between
 from mavuno.operators.nearest import nearest_places
 from mavuno.operators.quantiles import exact_median
+from mavuno.operators.ranking import positions_in_key_order
 from mavuno.plans.base import current_lines, market_lines, qualified_orders
+from mavuno.plans.logistics import EXPENSE_CONTENT
 from mavuno.plans.markets import money
 from mavuno.plans.products import loss_rows, wastage_cause
 from mavuno.session import new_run_dir
 from mavuno.sources.snapshots import write_snapshot
-from mavuno.sources.tables import Tables
+from mavuno.sources.tables import SCHEMAS, Tables
 
 
 def located_companies(t: Tables) -> DataFrame:
@@ -87,7 +89,7 @@ def route_stop_comparison_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     usable = (
         at_depot(start) & at_depot(end) & start["odometer"].isNotNull() & end["odometer"].isNotNull()
         & F.exists("log", lambda s: ~at_depot(s)) & F.forall("log", lambda s: at_depot(s) | s["lat"].isNotNull())
-    )
+    )
     depot = {"lat": F.lit(cfg.depot_latitude), "lon": F.lit(cfg.depot_longitude)}
     place = lambda s, c: F.coalesce(s[c], depot[c])
     leg = lambda a, b: haversine_km(place(a, "lat"), place(a, "lon"), place(b, "lat"), place(b, "lon"), cfg.earth_radius_km)
@@ -166,6 +168,69 @@ def stock_loss_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_loss_per_route_from(Tables.of(spark, data_dir))
 
 
+def route_cost_gaps(t: Tables, cfg: Config = DEFAULT, expenses: DataFrame | None = None) -> DataFrame:
+    """Vehicle days with a run but no cost record, with what such a day usually costs.
+
+    The estimate is the exact median day cost of the vehicle, else of its type,
+    else of the fleet. Double entries of an expense count once.
+    """
+    e = (t.fleet_expenses if expenses is None else expenses).filter(live("deleted_at"))
+    is_modelled = F.coalesce(F.col("notes") == cfg.modelled_notes, F.lit(False))
+    recorded = e.filter(F.col("vehicle_id").isNotNull() & strictly_between("cost", 0, cfg.max_plausible_cost) & ~is_modelled)
+    days = recorded.select(*EXPENSE_CONTENT).distinct().groupBy("vehicle_id", "date").agg(F.sum("cost").alias("cost"))
+    settled = days.select("vehicle_id", "date").unionByName(e.filter(is_modelled).select("vehicle_id", "date"))
+    gaps = t.routes.filter(live("deleted_at")).select("vehicle_id", "date").distinct().join(settled, ["vehicle_id", "date"], "left_anti")
+    vehicles = t.vehicles.select("vehicle_type", F.col("id").alias("v_id"))
+    with_type = lambda df: df.join(vehicles, F.col("vehicle_id") == F.col("v_id"), "left").withColumn("fleet", F.lit(1))
+    known = with_type(days)
+
+    def usual(key: str) -> DataFrame:
+        """One row for each vehicle, type or the fleet: days and median."""
+        found = exact_median(known.filter(F.col(key).isNotNull()), [key], "cost")
+        return found.select(F.col(key).alias(f"k_{key}"), F.struct("median", "n", F.lit("vehicle" if key == "vehicle_id" else key).alias("basis")).alias(f"by_{key}"))
+
+    found = with_type(gaps)
+    for key in ("vehicle_id", "vehicle_type", "fleet"):
+        found = found.join(usual(key), F.col(key) == F.col(f"k_{key}"), "left")
+    best = F.coalesce("by_vehicle_id", "by_vehicle_type", "by_fleet")
+    return found.select(
+        "vehicle_id",
+        "date",
+        money(best["median"]).alias("estimated_cost"),
+        best["basis"].alias("basis"),
+        F.coalesce(best["n"], F.lit(0)).cast("long").alias("recorded_days"),
+    )
+
+
+def backfill_route_costs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, expenses_path: str | None = None, cfg: Config = DEFAULT
+) -> DataFrame:
+    """Estimate the missing costs of vehicle runs and write the expense records with one added for each.
+
+    Writes ``gaps`` and ``fleet_expenses`` to a new folder and returns the gaps.
+    With ``expenses_path`` an earlier output is continued, and nothing is added twice.
+    """
+    t = Tables.of(spark, data_dir)
+    out = out_dir or new_run_dir(spark, "backfill_route_costs")
+    expenses = spark.read.schema(SCHEMAS["fleet_expenses"]).parquet(expenses_path) if expenses_path else t.fleet_expenses
+    gaps = write_snapshot(route_cost_gaps(t, cfg, expenses), f"{out}/gaps")
+    last = expenses.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    numbered = positions_in_key_order(gaps.filter("estimated_cost is not null").withColumn("key", F.struct("date", "vehicle_id")), "key", "position")
+    values = {
+        "id": F.lit(last) + F.col("position"),
+        "reference": F.format_string("EST-%d-%s", F.col("vehicle_id"), F.col("date").cast("string")),
+        "vehicle_id": F.col("vehicle_id"),
+        "date": F.col("date"),
+        "type": F.lit("estimate"),
+        "cost": F.col("estimated_cost"),
+        "notes": F.lit(cfg.modelled_notes),
+        "status": F.lit(cfg.modelled_status),
+    }
+    added = numbered.select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS["fleet_expenses"]))
+    expenses.unionByName(added).write.mode("errorifexists").parquet(f"{out}/fleet_expenses")
+    return gaps
+
+
 def cost_to_serve_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     """Contribution after delivery per customer, per market, and what no order carries.
 
@@ -194,7 +259,7 @@ def cost_to_serve_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     shares = (
         carried.join(borne.filter("n is not null"), (F.col("vehicle_id") == F.col("e_vehicle")) & (F.col("date") == F.col("e_date")))
         .select("market", "company_id", (F.col("cost") * F.col("k") / F.col("n")).alias("delivery"))
-    )
+    )
     unassigned = borne.agg(F.sum(F.when(F.col("n").isNull(), F.col("cost"))).alias("delivery"))
 
     # All measures meet in one aggregation; each source fills its own and leaves the others null.

@@ -59,3 +59,24 @@ shared AS (
 SELECT *, CAST(revenue - cogs AS DOUBLE) - delivery_cost AS contribution,
        100 * (CAST(revenue - cogs AS DOUBLE) - delivery_cost) / nullif(CAST(revenue AS DOUBLE), 0) AS contribution_pct
 FROM money"""
+
+
+BACKFILL_ROUTE_COSTS_SQL = f"""
+WITH recorded AS (
+  SELECT DISTINCT reference, vehicle_id, driver_id, date, type, cost, first_mileage, last_mileage, total_mileage, notes, status
+  FROM fleet_expenses
+  WHERE deleted_at IS NULL AND vehicle_id IS NOT NULL AND cost > 0 AND cost < 100000 AND notes IS DISTINCT FROM 'SYNTHETIC'
+), days AS (SELECT vehicle_id, date, sum({units('cost', 2)}) AS c FROM recorded GROUP BY ALL),
+typed AS (SELECT days.*, vehicle_type FROM days LEFT JOIN vehicles ON vehicles.id = vehicle_id),
+gaps AS (
+  SELECT DISTINCT vehicle_id, date FROM routes r WHERE deleted_at IS NULL
+    AND NOT EXISTS (SELECT 1 FROM days d WHERE d.vehicle_id = r.vehicle_id AND d.date = r.date)
+    AND NOT EXISTS (SELECT 1 FROM fleet_expenses e WHERE e.vehicle_id = r.vehicle_id AND e.date = r.date AND e.deleted_at IS NULL AND e.notes = 'SYNTHETIC')
+), by_vehicle AS (SELECT vehicle_id, CAST(2 * median(c) AS HUGEINT) AS m, count(*) AS n FROM typed GROUP BY 1),
+by_type AS (SELECT vehicle_type, CAST(2 * median(c) AS HUGEINT) AS m, count(*) AS n FROM typed WHERE vehicle_type IS NOT NULL GROUP BY 1),
+fleet AS (SELECT CAST(2 * median(c) AS HUGEINT) AS m, count(*) AS n FROM typed)
+SELECT g.vehicle_id, g.date, {r2('coalesce(v.m, ty.m, f.m)', '200')} AS estimated_cost,
+       CASE WHEN v.n IS NOT NULL THEN 'vehicle' WHEN ty.n IS NOT NULL THEN 'vehicle_type' WHEN f.n > 0 THEN 'fleet' END AS basis,
+       CAST(coalesce(v.n, ty.n, f.n) AS BIGINT) AS recorded_days
+FROM gaps g LEFT JOIN vehicles ON vehicles.id = g.vehicle_id LEFT JOIN by_vehicle v ON v.vehicle_id = g.vehicle_id
+     LEFT JOIN by_type ty ON ty.vehicle_type = vehicles.vehicle_type, fleet f"""

@@ -240,7 +240,7 @@ def unlinked_records_from(t: Tables) -> DataFrame:
 
 def unlinked_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispatched orders on no route, and vehicles in use but missing from the register."""
-    return unlinked_records_from(Tables.of(spark, data_dir)).orderBy("kind", "id")
+    return unlinked_records_from(Tables.of(spark, data_dir))
 
 
 def uncosted_dispatches_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -341,6 +341,12 @@ def _rate(cfg: Config, trip_type: Column, component: str) -> Column:
     return m[trip_type].cast(dec(18, 2))
 
 
+def trip_cost_of(any_north: str, cfg: Config = DEFAULT) -> Column:
+    """The whole modelled cost of a trip, by whether it has a stop in the north."""
+    total = {k: F.lit(r.total).cast(dec(18, 2)) for k, r in cfg.trip_rates.items()}
+    return F.when(F.col(any_north), total["combined"]).otherwise(total["south_only"])
+
+
 def _in_period(c: str, cfg: Config) -> Column:
     return (F.col(c) >= F.lit(cfg.period_start)) & (F.col(c) <= F.lit(cfg.period_end))
 

@@ -42,7 +42,7 @@ _TAGGED = """tagged AS (
 
 TAGGED_EXPENSES_SQL = with_ctes(_TAGGED) + "SELECT * FROM tagged"
 
-_DAYS = f"""days AS (
+DISPATCH_DAYS_CTE = f"""days AS (
   SELECT CAST(dispatched_at AS DATE) AS dispatch_date, CAST(count(*) AS BIGINT) AS orders_dispatched,
          {r2(f"sum({units('total_amount', 2)})", "100")} AS batch_revenue,
          {r2(f"sum({units('total_amount', 2)})", "count(*) * 100")} AS avg_order_value,
@@ -52,10 +52,10 @@ _DAYS = f"""days AS (
   GROUP BY 1
 )"""
 
-DISPATCH_BATCHES_SQL = with_ctes(QUALIFIED_CTE, _DAYS) + """
+DISPATCH_BATCHES_SQL = with_ctes(QUALIFIED_CTE, DISPATCH_DAYS_CTE) + """
 SELECT dispatch_date, orders_dispatched, batch_revenue, avg_order_value, customers FROM days"""
 
-DISPATCH_POLICY_SQL = with_ctes(QUALIFIED_CTE, _DAYS) + """
+DISPATCH_POLICY_SQL = with_ctes(QUALIFIED_CTE, DISPATCH_DAYS_CTE) + """
 SELECT dispatch_date, orders_dispatched, batch_revenue,
        CASE WHEN orders_dispatched >= 13 THEN 'community' WHEN orders_dispatched BETWEEN 1 AND 2 THEN 'standalone'
             ELSE 'mixed' END AS run_type,
@@ -76,7 +76,7 @@ _TRIPS = """trips AS (
   FROM trips
 )"""
 
-TRIP_COSTS_SQL = with_ctes(QUALIFIED_CTE, _DAYS, _TRIPS) + """
+TRIP_COSTS_SQL = with_ctes(QUALIFIED_CTE, DISPATCH_DAYS_CTE, _TRIPS) + """
 SELECT dispatch_date, trip_type, orders, fuel, on_demand, lunch, parking, trip_cost FROM trips2"""
 
 _MARGIN = f"""mm AS (
@@ -85,7 +85,7 @@ _MARGIN = f"""mm AS (
   WHERE rev_u IS NOT NULL OR cogs_sum IS NOT NULL
 )"""
 
-_ALL = with_ctes(CURRENT_LINES_CTE, QUALIFIED_CTE, MARKET_LINES_CTE, _DAYS, _TRIPS, _MARGIN)
+_ALL = with_ctes(CURRENT_LINES_CTE, QUALIFIED_CTE, MARKET_LINES_CTE, DISPATCH_DAYS_CTE, _TRIPS, _MARGIN)
 
 # X = 10^6 x contribution in cent-scaled units: revenue_c x margin_c - trip_cost_c x 10^4.
 _X = f"({units('revenue', 2)} * {units('margin_pct', 2)} - {units('trip_cost', 2)} * 10000)"

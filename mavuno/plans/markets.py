@@ -442,7 +442,7 @@ def order_total_reconciliation_from(t: Tables, cfg: Config = DEFAULT) -> DataFra
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each qualified order's invoice total against the revenue of its live lines."""
-    return order_total_reconciliation_from(Tables.of(spark, data_dir)).orderBy("order_id")
+    return order_total_reconciliation_from(Tables.of(spark, data_dir))
 
 
 def qualified_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:

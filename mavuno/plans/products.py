@@ -132,7 +132,7 @@ def sku_performance_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 def sku_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand, revenue, margin and rejection per SKU sold in the remote market."""
     return sku_performance_from(Tables.of(spark, data_dir)).orderBy(
-        F.col("gross_margin_pct").desc_nulls_last(), F.col("total_revenue").desc_nulls_last(), "variant_id"
+        F.col("gross_margin_pct").desc_nulls_first(), F.col("total_revenue").desc_nulls_first(), "variant_id"
     )
 
 

@@ -68,6 +68,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("category_id", T.LongType()),
         ("shelf_life_days", T.IntegerType()),
     ),
+    "product_storage": _schema(
+        ("product_id", T.LongType()),
+        ("storage", T.StringType()),
+    ),
+    "unit_weights": _schema(
+        ("product_unit_variant_id", T.LongType()),
+        ("weight_kg", QTY),
+    ),
     "categories": _schema(
         ("id", T.LongType()),
         ("name", T.StringType()),

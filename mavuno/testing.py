@@ -30,13 +30,13 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def normalise(v):
-    """Comparable form of one value: decimals and floats to rounded floats, datetimes naive."""
+    """Comparable form of one value: decimals exact, floats as decimals of six places, datetimes naive."""
     if v is None:
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (decimal.Decimal, float)):
-        return round(float(v), 6)
+    if isinstance(v, float):
+        return decimal.Decimal(repr(round(v, 6)))
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):

@@ -15,6 +15,7 @@ CASES = [
     (D.link_orders_to_routes, sql.LINK_ORDERS_TO_ROUTES_SQL),
     (D.stock_loss_per_route, sql.STOCK_LOSS_PER_ROUTE_SQL),
     (D.cost_to_serve, sql.COST_TO_SERVE_SQL),
+    (D.backfill_route_costs, sql.BACKFILL_ROUTE_COSTS_SQL),
 ]
 
 
@@ -89,3 +90,12 @@ def test_shares_add_up_to_the_whole(spark, sf001):
     spent = t.fleet_expenses.filter("deleted_at is null and cost > 0 and cost < 100000").agg(F.sum("cost")).first()[0]
     served = D.cost_to_serve(spark, sf001).filter("company_id is null")
     assert served.agg(F.sum("delivery_cost")).first()[0] == pytest.approx(float(spent))
+
+
+def test_estimated_costs_are_added_once(spark, sf001, tmp_path):
+    gaps = D.backfill_route_costs(spark, sf001, str(tmp_path / "a"))
+    written = spark.read.parquet(str(tmp_path / "a" / "fleet_expenses"))
+    added = written.join(Tables(spark, sf001).fleet_expenses, "id", "left_anti")
+    assert diff_rows(added.select("vehicle_id", "date", "cost").collect(), gaps.select("vehicle_id", "date", "estimated_cost").collect()) == ""
+    assert written.select("id").distinct().count() == written.count() and added.filter("reference like 'LE-2026-05-%' or notes <> 'SYNTHETIC'").count() == 0
+    assert D.backfill_route_costs(spark, sf001, str(tmp_path / "b"), str(tmp_path / "a" / "fleet_expenses")).count() == 0

@@ -1,4 +1,4 @@
-"""Expansion reports, line history and confirmed trips: reference SQL agreement, laws and reruns."""
+"""Expansion and reliability reports, line history and confirmed trips: reference SQL agreement, laws and reruns."""
 
 import datetime as dt
 
@@ -9,6 +9,8 @@ from mavuno.plans import expansion as X
 from mavuno.plans import expansion_sql as sql
 from mavuno.plans import history as H
 from mavuno.plans import logistics as L
+from mavuno.plans import reliability as R
+from mavuno.plans import reliability_sql
 from mavuno.plans.base import current_lines
 from mavuno.sources.tables import SCHEMAS, Tables
 from mavuno.testing import diff_rows, run_sql
@@ -18,6 +20,12 @@ CASES = [
     (X.launch_range_coverage, sql.LAUNCH_RANGE_COVERAGE_SQL),
     (X.expansion_stress_test, sql.EXPANSION_STRESS_TEST_SQL),
     (L.confirm_modelled_trips, sql.CONFIRM_MODELLED_TRIPS_SQL),
+    (X.coload_dispatches, sql.COLOAD_DISPATCHES_SQL),
+    (X.sku_affinity, sql.SKU_AFFINITY_SQL),
+    (X.cold_hub_sizing, sql.COLD_HUB_SIZING_SQL),
+    (R.month_end_restatement, reliability_sql.MONTH_END_RESTATEMENT_SQL),
+    (R.market_confidence, reliability_sql.MARKET_CONFIDENCE_SQL),
+    (R.buying_price_check, reliability_sql.BUYING_PRICE_CHECK_SQL),
 ]
 
 
