@@ -191,7 +191,8 @@ def route_cost_gaps(t: Tables, cfg: Config = DEFAULT, expenses: DataFrame | None
 
     found = with_type(gaps)
     for key in ("vehicle_id", "vehicle_type", "fleet"):
-        found = found.join(usual(key), F.col(key) == F.col(f"k_{key}"), "left")
+        # The vehicle register has a fixed size, and there are no more rows than vehicles.
+        found = found.join(F.broadcast(usual(key)), F.col(key) == F.col(f"k_{key}"), "left")
     best = F.coalesce("by_vehicle_id", "by_vehicle_type", "by_fleet")
     return found.select(
         "vehicle_id",

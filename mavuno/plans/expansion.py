@@ -31,7 +31,8 @@ def launch_range_coverage_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     lines = current_lines(t).filter(live("deleted_at") & (F.col("quantity_dispatched") > 0))
     orders = qualified_orders(t, cfg).filter(F.col("market") == cfg.remote_label).select(F.col("id").alias("q_id"), "company_id")
     tiers = sku_tiers_from(t, cfg).select(F.col("variant_id").alias("t_id"), "tier")
-    sold = lines.join(orders, F.col("order_id") == F.col("q_id")).join(tiers, F.col("product_unit_variant_id") == F.col("t_id"), "left")
+    # One row a SKU of the catalogue, whose size is fixed: sent to every task, it spares a shuffle by SKU, where a popular one would be hot.
+    sold = lines.join(orders, F.col("order_id") == F.col("q_id")).join(F.broadcast(tiers), F.col("product_unit_variant_id") == F.col("t_id"), "left")
     covers = {name: F.coalesce(F.col("tier").isin(*among), F.lit(False)) for name, among in RANGES.items()}
     per_order = sold.groupBy("company_id", "order_id").agg(
         F.sum(line_revenue()).alias("revenue"),
