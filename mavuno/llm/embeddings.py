@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from mavuno.llm.groups import by_task, connected_components, cut_lineage, deal_buckets, spanning_links, whole_tasks
 
@@ -72,7 +73,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.97,
 
     ``cell`` is the number of distinct vectors aimed at in each cell.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).filter("vec_id is not null")
+    # Single-precision vectors are shuffled as they are, in half the bytes, and widened where they are compared.
+    stored = "array<float>" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "array<double>"
+    rows = vectors.select("vec_id", F.col("embedding").cast(stored).alias("embedding")).filter("vec_id is not null")
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     classes = cut_lineage(rows.filter(usable).groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
@@ -100,7 +103,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.97,
                 if high - low < 2:
                     continue
                 read = lambda c: np.stack(table.column(c).slice(low, high - low).to_numpy())
-                x, cells = unit(read("embedding")), read("cells")
+                x, cells = unit(read("embedding").astype(np.float64)), read("cells")
                 a, b = colliding(x, cosine)
                 met_before = (cells[a] == cells[b]).argmax(axis=1) < place[low]
                 once = ~met_before & ((side[low:high][a] == 0) | (side[low:high][a] != side[low:high][b]))

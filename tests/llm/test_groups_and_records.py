@@ -65,8 +65,8 @@ def test_fingerprint_by_definition():
     assert simhash.simhash(text, 4) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-@pytest.mark.parametrize("max_rows", [2000, 30])
-def test_near_vectors_recall(spark, max_rows):
+@pytest.mark.parametrize("max_rows, kind", [(2000, "double"), (30, "double"), (2000, "float")])
+def test_near_vectors_recall(spark, max_rows, kind):
     rng = np.random.default_rng(6)
     x = embeddings.unit(rng.standard_normal((400, 64)))
     aside = rng.standard_normal(x.shape)
@@ -74,7 +74,7 @@ def test_near_vectors_recall(spark, max_rows):
     x = np.concatenate([x, 0.93 * x + np.sqrt(1 - 0.93**2) * aside, x[:3].repeat(20, axis=0)])
     odd = [None, [], [0.0] * 64, [float("nan")] * 64, [None] * 64, [float("inf")] * 64, [1.0, 2.0], [2.0, 4.0]]
     rows = list(enumerate([v.tolist() for v in x] + odd))
-    found = {r.vec_id: r for r in embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), max_rows=max_rows).collect()}
+    found = {r.vec_id: r for r in embeddings.near_vectors(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>"), max_rows=max_rows).collect()}
     near = np.argwhere(x @ x.T >= 0.9)
     links = np.bincount([a for a, b in near if a != b], minlength=len(x))
     got = np.array([found[i].n_links for i in range(len(x))])
