@@ -30,7 +30,7 @@ def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str, radius_km: float =
     )
 
 
-def _let(value: Column, body) -> Column:
+def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once (bound through a one-element ``transform``)."""
     return F.element_at(F.transform(F.array(value), body), 1)
 
@@ -60,7 +60,7 @@ def nearest_neighbour_tour(stops: Column, depot_lat: float, depot_lon: float, ra
                 s["lon"].alias("lon"),
             ),
         )
-        return _let(
+        return let(
             F.array_min(cands),
             lambda best: F.struct(
                 best["lat"].alias("lat"),
@@ -73,7 +73,7 @@ def nearest_neighbour_tour(stops: Column, depot_lat: float, depot_lon: float, ra
         )
 
     done = F.aggregate(F.array_repeat(F.lit(0), F.size(stops)), init, step)
-    return _let(
+    return let(
         done,
         lambda d: F.struct(
             d["legs"].alias("legs"),

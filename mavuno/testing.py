@@ -59,3 +59,19 @@ def diff_rows(spark_rows, sql_rows, limit: int = 5) -> str:
     only_a = [r for r in a if r not in sb][:limit]
     only_b = [r for r in b if r not in sa][:limit]
     return f"spark {len(a)} rows, sql {len(b)} rows; only spark: {only_a}; only sql: {only_b}"
+
+
+def most_rows_out(df, operator: str) -> int:
+    """The largest number of rows that an operator whose class name ends in ``operator`` put out when ``df`` was collected."""
+
+    def most(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return most(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return most(plan.plan())
+        below = plan.children()
+        rows = plan.metrics().apply("numOutputRows").value() if kind.endswith(operator) else 0
+        return max([rows, *(most(below.apply(i)) for i in range(below.size()))])
+
+    return most(df._jdf.queryExecution().executedPlan())

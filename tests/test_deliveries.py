@@ -1,6 +1,7 @@
 """Delivery reports: reference SQL agreement, tours against brute force, and whole sums after sharing out."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from mavuno.operators.nearest import nearest_places
 from mavuno.plans import deliveries as D
 from mavuno.plans import deliveries_sql as sql
 from mavuno.sources.tables import Tables
-from mavuno.testing import diff_rows, run_sql
+from mavuno.testing import diff_rows, most_rows_out, run_sql
 
 CASES = [
     (D.link_orders_to_routes, sql.LINK_ORDERS_TO_ROUTES_SQL),
@@ -48,6 +49,23 @@ def test_nearest_place_far_and_near(spark):
     assert all(got[k][0] == pytest.approx(v[0], abs=1e-6) for k, v in expected.items())
 
 
+def test_nearest_place_in_crowded_and_in_distant_towns(spark):
+    # Day 1: points and places crowd in one town. Day 2: they crowd in two towns far apart.
+    rng = random.Random(5)
+    spots = lambda lat, lon, n: [(lat + rng.random() / 20, lon + rng.random() / 20) for _ in range(n)]
+    points = {1: spots(-1.3, 36.8, 1500), 2: spots(-1.3, 36.8, 1500)}
+    places = {1: spots(-1.3, 36.8, 1500), 2: spots(-1.6, 35.1, 1500)}
+    rows = lambda days: [(day, i, *spot) for day, spots in days.items() for i, spot in enumerate(spots)]
+    found = nearest_places(
+        spark.createDataFrame(rows(points), "day int, point_id int, lat double, lon double"), spark.createDataFrame(rows(places), "day int, place_id int, lat double, lon double"), "day"
+    )
+    got = {(r.day, r.point_id): r.place_id for r in found.collect()}
+    assert len(got) == 3000
+    for day, i in [(day, i) for day in points for i in range(0, 1500, 10)]:
+        assert got[day, i] == min(range(1500), key=lambda p: km(points[day][i], places[day][p]))
+    assert most_rows_out(found, "JoinExec") < 100_000
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_driven_and_modelled_stops_against_brute_force(spark, request, folder, tmp_path):
     d = request.getfixturevalue(folder)
