@@ -9,7 +9,7 @@ months, which keeps each aggregation to a single distinct count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mavuno.config import DEFAULT, Config
@@ -393,9 +393,22 @@ def wastage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_margin_rollup_from(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     ln = _with_sku(market_lines(t, cfg), t, need_category=True)
-    per_order = ln.groupBy("category", "market", "order_id").agg(*margin_sums())
-    agg = per_order.rollup("category", "market").agg(
-        F.count_distinct("order_id").alias("orders"),
+    # Lines already lie together by order. Marking an order's first line of all, of a category and of a category and
+    # market counts distinct orders at each level, without a table of all orders in memory.
+    in_order = Window.partitionBy("order_id").orderBy("category", "market")
+    again = lambda c: F.lag(c).over(in_order).eqNullSafe(F.col(c))
+    marked = ln.withColumn("__first", F.row_number().over(in_order) == 1).withColumn("__same_category", again("category")).withColumn("__same_market", again("market"))
+    first = F.col("__first")
+    first_of_category = first | ~F.col("__same_category")
+    cells = marked.groupBy("category", "market").agg(
+        F.count_if(first).alias("__all"),
+        F.count_if(first_of_category).alias("__of_category"),
+        F.count_if(first_of_category | ~F.col("__same_market")).alias("__of_market"),
+        *margin_sums(),
+    )
+    level = F.grouping_id()
+    agg = cells.rollup("category", "market").agg(
+        F.when(level == 0, F.sum("__of_market")).when(level == 1, F.sum("__of_category")).otherwise(F.sum("__all")).alias("orders"),
         F.sum("__rev").alias("__rev"),
         F.sum("__cogs").alias("__cogs"),
     )
