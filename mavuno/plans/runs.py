@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mavuno.plans import costs, logistics, markets, products
-from mavuno.plans.base import current_lines, qualified_orders_wide
+from mavuno.plans.base import current_lines, market_lines, qualified_orders_wide
 from mavuno.plans.integrity import apply_pseudonyms, pseudonyms_from
 from mavuno.session import new_run_dir
 from mavuno.sources.snapshots import write_once, written_at
@@ -33,15 +33,19 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def shared_tables(spark: SparkSession, source: str | Tables, out_dir: str) -> Tables:
-    """The tables of ``source`` with the current order lines written once to ``out_dir/_current_lines``.
+    """The tables of ``source`` with what most reports start from written once to ``out_dir``.
 
-    Most reports start from the latest version of every line; writing it once
-    saves each of them the shuffle over every extracted version, and a rerun
-    reuses a completed write.
+    These are the latest version of every order line, the orders that pass the
+    business filter and the costed lines of those orders. Writing them saves
+    each report the shuffle over every extracted version, the filter and the
+    join of lines to orders, and a rerun reuses a completed write.
     """
     t = Tables.of(spark, source)
-    path = write_once(spark, f"{out_dir.rstrip('/')}/_current_lines", lambda: current_lines(t))
-    return t.with_derived("current_lines", spark.read.schema(t.order_lines.schema).parquet(path))
+    for key, make in {"current_lines": current_lines, "qualified_wide": qualified_orders_wide, "market_lines": market_lines}.items():
+        rows = make(t)
+        path = write_once(spark, f"{out_dir.rstrip('/')}/_{key}", lambda rows=rows: rows)
+        t = t.with_derived(key, spark.read.schema(rows.schema).parquet(path))
+    return t
 
 
 def publish_reports(
@@ -101,15 +105,13 @@ def anonymised(t: Tables, labels: DataFrame) -> Tables:
 def publish_anonymised_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the report set for outside readers, without a stored name; returns how many rows of a report each label is in.
 
-    Order lines, and the table that links labels to ids, are working data: they
+    Orders and their lines, and the table that links labels to ids, are working data: they
     are kept in a folder of their own and never beside the reports.
     """
     out, work = out_dir or new_run_dir(spark, "publish_anonymised_reports"), new_run_dir(spark, "anonymised_work")
     source = Tables.of(spark, data_dir)
     labels = spark.read.parquet(write_once(spark, f"{work}/labels", lambda: pseudonyms_from(source)))
-    lines = shared_tables(spark, source, work)
-    t = anonymised(source, labels).with_derived("current_lines", current_lines(lines))
-    write_reports(spark, t, out, REPORTS)
+    write_reports(spark, shared_tables(spark, anonymised(source, labels), work), out, REPORTS)
     found = []
     for report, columns in NAME_COLUMNS.items():
         written = spark.read.parquet(written_at(spark, f"{out}/{report}"))

@@ -160,5 +160,7 @@ def test_publish_resumes_after_stop(spark, sf0001, tmp_path):
         assert os.path.exists(os.path.join(out, name, "_SUCCESS"))
     # Reports read the current lines written once for the run and still match a direct run.
     assert os.path.exists(os.path.join(out, "_current_lines", "_SUCCESS"))
+    # The filtered orders and their lines are worked out once for all reports, too.
+    assert all(os.path.exists(os.path.join(out, shared, "_SUCCESS")) for shared in ("_qualified_wide", "_market_lines"))
     published = spark.read.parquet(os.path.join(out, "sku_tiers")).collect()
     assert diff_rows(published, runs.REPORTS["sku_tiers"](spark, sf0001).collect()) == ""
